@@ -52,22 +52,24 @@ def readable(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_CORRUPT].isNull()
 
 
-def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id") -> DataFrame:
+def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id", keep: tuple = ()) -> DataFrame:
     """One row per line: ``line_id, author, text, reason``.
 
     ``reason`` is ``unparsable`` for a line that is not one JSON object, else
     ``no_author`` when ``user.screen_name`` is missing or null, else ``no_text`` when
     ``text`` is missing or null, else NULL.  ``author`` and ``text`` are filled whenever
-    the line is readable and the value exists.
+    the line is readable and the value exists.  Columns named in ``keep`` are carried
+    through unchanged.
     """
     post = F.from_json(F.col(raw_col), POST_SCHEMA, JSON_OPTIONS)
-    parsed = lines.select(F.col(key_col).alias("line_id"), post.alias("p"))
+    parsed = lines.select(F.col(key_col).alias("line_id"), *keep, post.alias("p"))
     user = F.from_json(F.col("p.user"), USER_SCHEMA, JSON_OPTIONS)
     ok = readable(F.col("p"))
     name = F.when(ok & readable(user), user["screen_name"])
     text = F.when(ok, F.col("p.text"))
     out = parsed.select(
         "line_id",
+        *keep,
         author_handle(name).alias("author"),
         text.alias("text"),
         ok.alias("_ok"),
@@ -77,7 +79,7 @@ def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id"
         .when(F.col("author").isNull(), F.lit(REASON_NO_AUTHOR))
         .when(F.col("text").isNull(), F.lit(REASON_NO_TEXT))
     )
-    return out.select("line_id", "author", "text", reason.alias("reason"))
+    return out.select("line_id", *keep, "author", "text", reason.alias("reason"))
 
 
 def graph_posts(posts: DataFrame) -> DataFrame:

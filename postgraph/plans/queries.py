@@ -505,3 +505,121 @@ def update_saved_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     old = G.sum_edges(G.drop_zero_edges(L.good_edges(_saved_edges(t)))).select("author", "word", "weight")
     return upsert_edges(old, _edges(t))
+
+
+# ---------------------------------------------------------------- graph analytics and estimates
+
+def graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected components of the author-word graph, labelled by their smallest name."""
+    from postgraph.operators.components import connected_components
+
+    comp = connected_components(_edges(Tables(spark, base_dir)))
+    return comp.select("name", G.vertex_kind(F.col("name")).alias("kind"), "component", "size")
+
+
+def repost_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Damped random-walk influence score of every handle in the repost graph."""
+    from postgraph.operators.rank import pagerank
+
+    edges = repost_graph(spark, base_dir)
+    scores = pagerank(edges, src="author", dst="credited", weight="n")
+    return scores.select(F.col("vertex").alias("handle"), "score")
+
+
+def similar_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each author's five most similar authors by cosine of summed topic vectors (exact)."""
+    from postgraph.operators.similarity import similar_authors as exact
+
+    return exact(_features(Tables(spark, base_dir)))
+
+
+def similar_authors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five similar authors per author from a bounded number of probed cells."""
+    from postgraph.operators.similarity import similar_authors_approx as approx
+
+    return approx(_features(Tables(spark, base_dir)))
+
+
+def approx_distinct_authors_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct authors and exact posts per UTC creation day."""
+    rows = _created(Tables(spark, base_dir)).withColumn("day", F.to_date("created"))
+    return rows.groupBy("day").agg(
+        F.approx_count_distinct("author", 0.01).cast("double").alias("est_authors"), F.count(F.lit(1)).alias("n_posts")
+    )
+
+
+def approx_word_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct authors per content word."""
+    from postgraph.operators.sketches import approx_distinct
+
+    return approx_distinct(_terms(Tables(spark, base_dir)).withColumnRenamed("term", "word"), ["word"], "author", "est_authors")
+
+
+def approx_author_degree_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of total edge weight per author."""
+    from postgraph.operators.sketches import approx_quantiles
+
+    return approx_quantiles(G.author_degrees(_edges(Tables(spark, base_dir))), "total_weight")
+
+
+def heavy_hitter_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Content words making up at least 0.1% of all term occurrences, found in one pass."""
+    from postgraph.operators.sketches import heavy_hitters
+
+    return heavy_hitters(_terms(Tables(spark, base_dir)).select(F.col("term").alias("word")), share=0.001)
+
+
+def author_topic_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic-count vectors per author id from an LDA model fitted on the encoded graph."""
+    from postgraph.operators.topics import fit_author_topics
+
+    return fit_author_topics(build_graph(spark, base_dir))
+
+
+# ---------------------------------------------------------------- streams over the archive table
+
+def _archive_stream(spark: SparkSession, base_dir: str):
+    from postgraph.streaming import jobs as S
+
+    return S.archive_stream(spark, base_dir, glob="post_lines.parquet")
+
+
+def stream_parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed ingest of the archive into posts and quarantine tables, read back together."""
+    from postgraph.session import new_run_dir
+    from postgraph.streaming import jobs as S
+
+    run = new_run_dir(spark, "stream_parse_posts")
+    S.run_stream_parse_posts(_archive_stream(spark, base_dir), run, f"{run}/_checkpoint")
+    return S.read_parsed_posts(spark, run)
+
+
+def stream_author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed per-author post counts, published as the active authors."""
+    from postgraph.session import new_run_dir
+    from postgraph.streaming import jobs as S
+
+    run = new_run_dir(spark, "stream_author_activity")
+    S.run_stream_author_activity(_archive_stream(spark, base_dir), run, f"{run}/_checkpoint")
+    return S.read_author_activity(spark, run)
+
+
+def stream_graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed author-word edge weights."""
+    from postgraph.session import new_run_dir
+    from postgraph.streaming import jobs as S
+
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "stream_graph_edges")
+    S.run_stream_graph_edges(_archive_stream(spark, base_dir), t.lexicon, t.stop_words, run, f"{run}/_checkpoint")
+    return S.read_graph_edges(spark, run)
+
+
+def stream_hourly_post_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed hourly post volume with lines over two hours late dropped and counted."""
+    from postgraph.session import new_run_dir
+    from postgraph.streaming import jobs as S
+
+    run = new_run_dir(spark, "stream_hourly_post_volume")
+    S.run_stream_hourly_volume(_archive_stream(spark, base_dir), run, f"{run}/_checkpoint")
+    return S.read_hourly_volume(spark, run)
