@@ -98,3 +98,42 @@ def split_edge_line(line: str):
     if len(f) != 3:
         return None
     return f[0], f[1], int(f[2])
+
+
+def posts_by_line(post_rows):
+    """{line_id: (author, text, reason)}."""
+    return {lid: parse(raw) for lid, raw in post_rows}
+
+
+def saved_edge_rows(edge_rows):
+    """[(line_id, author, word, weight)] for saved edge lines with three fields."""
+    out = []
+    for lid, line in edge_rows:
+        parsed = split_edge_line(line)
+        if parsed is not None:
+            out.append((lid, *parsed))
+    return out
+
+
+def account_rows(account_lines):
+    """[(line_id, account_id, handle)]."""
+    out = []
+    for lid, line in account_lines:
+        f = line.split(" ")
+        out.append((lid, f[0], "@" + f[1]))
+    return out
+
+
+def account_winners(account_lines):
+    best = {}
+    for lid, acc, handle in sorted(account_rows(account_lines)):
+        best[handle] = acc
+    return best
+
+
+def topic_rows(lines):
+    out = []
+    for lid, line in lines:
+        f = line.split("\t")
+        out.append((lid, int(f[0]), [int(x) for x in f[1:]]))
+    return out
