@@ -123,9 +123,12 @@ def filter_vocabulary(words: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def run_filter_vocabulary(words: DataFrame, stopwords: DataFrame, out_path: str, mode: str = "errorifexists") -> dict:
-    """Write the kept words one per line in list order; return the counts before and after."""
-    before, after = Observation("before"), Observation("after")
-    counted = words.observe(before, F.count(F.lit(1)).alias("n"))
-    kept = filter_vocabulary(counted, stopwords).observe(after, F.count(F.lit(1)).alias("n"))
-    K.write_names(kept, out_path, order_by="pos", mode=mode)
-    return {"before": before.get["n"], "after": after.get["n"]}
+    """Write the kept words one per line in list order; return the counts before and after.
+
+    The kept rows are counted while they are written (an observation above the sort, so
+    the sort's sampling pass does not count them again).
+    """
+    after = Observation("after")
+    kept = filter_vocabulary(words, stopwords).orderBy("pos").observe(after, F.count(F.lit(1)).alias("n"))
+    K.write_names(kept, out_path, mode=mode)
+    return {"before": words.count(), "after": after.get["n"]}
