@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgraph.functions.patterns import RX_TERM
@@ -13,6 +13,18 @@ EMPTY_NAME = "@EMPTYNAME"
 _INT_TEXT = r"\A-?[0-9]+\z"
 
 
+def with_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    The optimizer pushes filters below projections by substituting column definitions,
+    which would copy an expensive expression such as ``from_json`` into the filter and
+    evaluate it there again, outside generated code.  Producing the column with a
+    one-element ``inline`` makes it generator output, which no filter can be pushed
+    beneath.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def author_handle(name: Column) -> Column:
     """``@`` plus the screen name, case and white space kept; ``''`` becomes ``@EMPTYNAME``."""
     return F.when(name.isNull(), F.lit(None)).when(name == "", F.lit(EMPTY_NAME)).otherwise(F.concat(F.lit("@"), name))

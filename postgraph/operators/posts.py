@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postgraph.functions.columns import author_handle
+from postgraph.functions.columns import author_handle, with_once
 
 REASON_UNPARSABLE = "unparsable"
 REASON_NO_AUTHOR = "no_author"
@@ -62,10 +62,11 @@ def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id"
     through unchanged.
     """
     post = F.from_json(F.col(raw_col), POST_SCHEMA, JSON_OPTIONS)
-    parsed = lines.select(F.col(key_col).alias("line_id"), *keep, post.alias("p"))
-    user = F.from_json(F.col("p.user"), USER_SCHEMA, JSON_OPTIONS)
+    carried = [c for c in keep if c != raw_col]
+    parsed = with_once(lines.select(F.col(key_col).alias("line_id"), *carried, raw_col), post, "p")
+    parsed = with_once(parsed, F.from_json(F.col("p.user"), USER_SCHEMA, JSON_OPTIONS), "_user")
     ok = readable(F.col("p"))
-    name = F.when(ok & readable(user), user["screen_name"])
+    name = F.when(ok & readable(F.col("_user")), F.col("_user.screen_name"))
     text = F.when(ok, F.col("p.text"))
     out = parsed.select(
         "line_id",

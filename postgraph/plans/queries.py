@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postgraph.functions.columns import parse_created_at
+from postgraph.functions.columns import parse_created_at, with_once
 from postgraph.operators import graph as G
 from postgraph.operators import ids as I
 from postgraph.operators import joins as J
@@ -59,9 +59,9 @@ def _features(t: Tables) -> DataFrame:
 def _created(t: Tables) -> DataFrame:
     """Counted posts with their UTC creation time (rows without a parsable time are left out)."""
     created = F.from_json(F.col("raw"), "created_at variant, _corrupt_record string", P.JSON_OPTIONS)
-    times = t.post_lines.select(
+    times = with_once(t.post_lines.select("line_id", "fetched_at", "raw"), created, "_c").select(
         "line_id", "fetched_at",
-        parse_created_at(JF.typed_value(created["created_at"], "$", "string")).alias("created"),
+        F.when(P.readable(F.col("_c")), parse_created_at(JF.typed_value(F.col("_c.created_at"), "$", "string"))).alias("created"),
     )
     counted = P.counted_posts(_posts(t)).select("line_id", "author")
     return counted.join(times, "line_id").where(F.col("created").isNotNull())
@@ -112,9 +112,9 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per archive file: lines, dated lines, lines over an hour late and the largest delay."""
     t = Tables(spark, base_dir)
     created = F.from_json(F.col("raw"), "created_at variant, _corrupt_record string", P.JSON_OPTIONS)
-    rows = t.post_lines.select(
+    rows = with_once(t.post_lines.select("archive", "fetched_at", "raw"), created, "_c").select(
         "archive", "fetched_at",
-        F.when(P.readable(created), parse_created_at(JF.typed_value(created["created_at"], "$", "string"))).alias("created"),
+        F.when(P.readable(F.col("_c")), parse_created_at(JF.typed_value(F.col("_c.created_at"), "$", "string"))).alias("created"),
     )
     delay = F.unix_micros(F.col("fetched_at")) - F.unix_micros(F.col("created"))
     rows = rows.withColumn("_delay_us", delay)
