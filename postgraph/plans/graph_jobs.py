@@ -19,6 +19,7 @@ from postgraph.operators import joins as J
 from postgraph.operators import posts as P
 from postgraph.operators import text as X
 from postgraph.sinks import text as K
+from postgraph.session import materialize
 from postgraph.sources import lines as L
 
 
@@ -28,22 +29,17 @@ def author_word_edges(posts: DataFrame, lexicon: DataFrame, stopwords: DataFrame
     return G.aggregate_edges(terms)
 
 
-def encode_graph(edges: DataFrame, hint: str | None = None, n_buckets: int = I.DEFAULT_BUCKETS):
-    """Number the vertices of ``edges`` (words first) and add ``src`` and ``dst``.
+def build_graph(posts: DataFrame, lexicon: DataFrame, stopwords: DataFrame, tags=X.CONTENT_TAGS, hint: str | None = None) -> DataFrame:
+    """The weighted author-word graph with dense ids: ``author, word, weight, src, dst``.
 
-    Returns ``(encoded, dictionary)``.  With ``hint=None`` the id lookup is planned from
-    the actual sizes (a broadcast when the dictionary is small, sort-merge otherwise);
-    ``hint='merge'`` forces distributed shuffle joins for vocabularies of any size.
+    The edges and the dictionary are each computed once into the shared folder: both
+    feed several branches (vertex lists, bucket offsets, two id lookups) that would
+    otherwise each tokenize the archive again.
     """
-    dictionary = I.vertex_dictionary(G.vertices(edges), n_buckets=n_buckets)
+    edges = materialize(author_word_edges(posts, lexicon, stopwords, tags))
+    dictionary = materialize(I.vertex_dictionary(G.vertices(edges)))
     encoded = J.encode_edges(edges, dictionary, on_missing="error", hint=hint)
-    return encoded.select("author", "word", "weight", "src", "dst"), dictionary
-
-
-def build_graph(posts: DataFrame, lexicon: DataFrame, stopwords: DataFrame, tags=X.CONTENT_TAGS, hint: str | None = None) -> DataFrame:
-    """The weighted author-word graph with dense ids: ``author, word, weight, src, dst``."""
-    encoded, _ = encode_graph(author_word_edges(posts, lexicon, stopwords, tags), hint=hint)
-    return encoded
+    return encoded.select("author", "word", "weight", "src", "dst")
 
 
 def build_graph_shuffled(posts: DataFrame, lexicon: DataFrame, stopwords: DataFrame, tags=X.CONTENT_TAGS) -> DataFrame:
@@ -68,10 +64,9 @@ def run_build_graph(
     """
     posts = P.parse_posts(lines)
     P.rejects(posts).write.mode(mode).parquet(os.path.join(out_dir, "rejects"))
-    edges = author_word_edges(posts, lexicon, stopwords, tags).checkpoint()
+    edges = materialize(author_word_edges(posts, lexicon, stopwords, tags))
     K.write_edges(edges, os.path.join(out_dir, "edges"), mode)
-    encoded, dictionary = encode_graph(edges, hint=hint)
-    dictionary = dictionary.checkpoint()
+    dictionary = materialize(I.vertex_dictionary(G.vertices(edges)))
     K.write_vertex_list(dictionary.where(F.col("kind") == G.AUTHOR), os.path.join(out_dir, "vidmap", "users"), mode)
     K.write_vertex_list(dictionary.where(F.col("kind") == G.WORD), os.path.join(out_dir, "vidmap", "words"), mode)
     encoded = J.encode_edges(edges, dictionary, on_missing="error", hint=hint)
@@ -88,7 +83,7 @@ def run_refilter_graph(edge_lines: DataFrame, stopwords: DataFrame, out_dir: str
     """Write ``rejects``, ``new_edges`` and rebuilt ``vidmap/users`` and ``vidmap/words``; return statistics."""
     parsed = L.parse_edge_lines(edge_lines)
     parsed.where(F.col("reason").isNotNull()).select("line_id", "reason").write.mode(mode).parquet(os.path.join(out_dir, "rejects"))
-    kept = G.filter_edges(L.good_edges(parsed), stopwords).checkpoint()
+    kept = materialize(G.filter_edges(L.good_edges(parsed), stopwords))
     K.write_edges(kept, os.path.join(out_dir, "new_edges"), mode)
     names = G.vertices(kept)
     K.write_names(names.where(F.col("kind") == G.AUTHOR), os.path.join(out_dir, "vidmap", "users"), mode=mode)
@@ -110,7 +105,7 @@ def run_encode_saved_graph(edge_lines: DataFrame, authors: DataFrame, words: Dat
     """Write ``rejects`` and ``normalizedEdges``; nothing is written when a name is unlisted."""
     parsed = L.parse_edge_lines(edge_lines)
     encoded = J.encode_edges(G.drop_zero_edges(L.good_edges(parsed)), I.list_dictionary(authors, words), on_missing="error")
-    encoded = encoded.select("line_id", "src", "dst", "weight").checkpoint()
+    encoded = materialize(encoded.select("line_id", "src", "dst", "weight"))
     parsed.where(F.col("reason").isNotNull()).select("line_id", "reason").write.mode(mode).parquet(os.path.join(out_dir, "rejects"))
     K.write_encoded_edges(encoded, os.path.join(out_dir, "normalizedEdges"), mode)
     return {"n_authors": authors.count(), "n_words": words.count()}

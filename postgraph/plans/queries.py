@@ -175,11 +175,23 @@ def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per content word: occurrences, distinct authors and distinct posts."""
-    terms = _terms(Tables(spark, base_dir))
-    return terms.groupBy(F.col("term").alias("word")).agg(
-        F.count(F.lit(1)).alias("weight"),
-        F.count_distinct("author").alias("n_authors"),
-        F.count_distinct("line_id").alias("n_posts"),
+    return _term_stats(_terms(Tables(spark, base_dir)), "term", "word", "weight")
+
+
+def _term_stats(rows: DataFrame, key: str, name: str, total: str) -> DataFrame:
+    """Per ``key``: occurrences, distinct authors and distinct posts, by chained grouping.
+
+    Grouping by (key, author, post), then (key, author), then key needs no distinct
+    aggregate; each step combines map-side, so a very frequent key or a prolific author
+    is pre-aggregated inside each task.  A post has one author, so summing posts over
+    authors counts distinct posts.
+    """
+    per_post = rows.groupBy(key, "author", "line_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_author = per_post.groupBy(key, "author").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_posts"))
+    return per_author.groupBy(F.col(key).alias(name)).agg(
+        F.sum("_n").cast("bigint").alias(total),
+        F.count(F.lit(1)).alias("n_authors"),
+        F.sum("_posts").cast("bigint").alias("n_posts"),
     )
 
 
@@ -195,13 +207,10 @@ def hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashtag use, case-insensitive: occurrences, distinct authors and posts."""
     t = Tables(spark, base_dir)
     posts = P.graph_posts(_posts(t))
-    tokens = X.tokenize_posts(posts.select("line_id", "text")).where(
-        F.col("token").startswith("#") & (F.char_length("token") > 1)
-    )
-    tags = tokens.join(posts.select("line_id", "author"), "line_id").select("line_id", "author", F.lower("token").alias("tag"))
-    return tags.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("author").alias("n_authors"), F.count_distinct("line_id").alias("n_posts")
-    )
+    tokens = posts.select(
+        "line_id", "author", F.explode(F.regexp_extract_all(F.col("text"), F.lit(X.RX_TOKEN), 0)).alias("token")
+    ).where(F.col("token").startswith("#") & (F.char_length("token") > 1))
+    return _term_stats(tokens.select("line_id", "author", F.lower("token").alias("tag")), "tag", "tag", "n")
 
 
 def mention_graph(spark: SparkSession, base_dir: str) -> DataFrame:

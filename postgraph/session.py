@@ -51,3 +51,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared folder and return a DataFrame reading it back.
+
+    Use where a result feeds several branches of a plan that the optimizer would otherwise
+    recompute separately.  The reliable checkpoint also cuts the lineage, so a lost
+    executor does not force recomputation from the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
