@@ -17,6 +17,25 @@ def vertex_kind(name: Column) -> Column:
     return F.when(name.startswith("@"), F.lit(AUTHOR)).otherwise(F.lit(WORD))
 
 
+def classify_vertices(names: DataFrame, col: str = "name") -> DataFrame:
+    """Add ``kind`` to a table of vertex names: ``author`` for an ``@`` prefix, else ``word``."""
+    return names.withColumn("kind", vertex_kind(F.col(col)))
+
+
+def distinct_vertices(names: DataFrame) -> DataFrame:
+    """Remove exact duplicate names."""
+    return names.distinct()
+
+
+def stage_counts(frames: dict) -> DataFrame:
+    """Rows of each named DataFrame, as ``stage, n_rows`` (for reporting what a filter or join kept)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows") for name, df in frames.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def aggregate_edges(terms: DataFrame) -> DataFrame:
     """Sum term occurrences per author and word: ``author, word, weight``.
 

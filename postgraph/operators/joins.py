@@ -48,6 +48,29 @@ def translate_pairs(pairs: DataFrame, src_ids: DataFrame, dst_ids: DataFrame) ->
     return translate_edges(pairs.select("author", "word"), src_ids, dst_ids).select("src", "dst")
 
 
+def decode_authors(rows: DataFrame, authors: DataFrame, words: DataFrame, on_missing: str = "error") -> DataFrame:
+    """Add ``author``: the author-list name of each row's vertex ``id``.
+
+    Author ids are ``W + pos`` where ``W`` is the word-list length.  With
+    ``on_missing='error'`` an id that is a word id or out of range fails the job; with
+    ``'drop'`` such rows are dropped.
+    """
+    if on_missing not in ON_MISSING:
+        raise ValueError(f"on_missing must be one of {ON_MISSING}")
+    n_words = words.agg(F.count(F.lit(1))).scalar()
+    n_authors = authors.agg(F.count(F.lit(1))).scalar()
+    outside = (F.col("id") < n_words) | (F.col("id") >= n_words + n_authors)
+    if on_missing == "error":
+        ranged = rows.where(fail_when(outside, "vertex id is not an author id"))
+    else:
+        ranged = rows.where(~outside)
+    keyed = ranged.withColumn("_pos", F.col("id") - n_words)
+    named = keyed.join(authors.select(F.col("pos").alias("_pos"), F.col("name").alias("author")), "_pos", "left" if on_missing == "error" else "inner")
+    if on_missing == "error":
+        named = named.where(fail_when(F.col("author").isNull(), "vertex id has no author list line"))
+    return named.drop("_pos")
+
+
 def attach_post_counts(features: DataFrame, counts: DataFrame, default: int = 1) -> DataFrame:
     """Left join post counts by author; an author without a count gets ``default``."""
     joined = features.join(counts.select("author", F.col("n_posts").alias("_n")), "author", "left")

@@ -83,6 +83,12 @@ def drop_stopwords(df: DataFrame, stopwords: DataFrame, col: str = "term") -> Da
     return df.join(stop, col, "left_anti")
 
 
+def filter_terms(df: DataFrame, col: str, stopwords: DataFrame) -> DataFrame:
+    """Keep rows whose ``col`` is entirely 3 or more ASCII lower-case letters and is not a
+    stop word.  Values are not lower-cased first."""
+    return drop_stopwords(df.where(is_term(F.col(col))), stopwords, col=col)
+
+
 def content_terms(
     posts: DataFrame,
     lexicon: DataFrame,

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postgraph.functions.columns import fail_when
 from postgraph.operators import joins as J
 from postgraph.operators import posts as P
 from postgraph.sinks import text as K
@@ -49,14 +48,7 @@ def author_features(
     have ``pos, name`` and ``activity`` has ``author, n_posts``.  An id outside the author
     range ``W..W+U-1`` fails the job.
     """
-    n_words = words.agg(F.count(F.lit(1))).scalar()
-    n_authors = authors.agg(F.count(F.lit(1))).scalar()
-    ranged = topics.where(
-        fail_when((F.col("id") < n_words) | (F.col("id") >= n_words + n_authors), "topic id is not an author id")
-    )
-    keyed = ranged.withColumn("_pos", F.col("id") - n_words)
-    named = keyed.join(authors.select(F.col("pos").alias("_pos"), F.col("name").alias("author")), "_pos", "left")
-    named = named.where(fail_when(F.col("author").isNull(), "topic id has no author list line"))
+    named = J.decode_authors(topics, authors, words, on_missing="error")
     features = J.attach_post_counts(named.select("line_id", "author", "topics"), activity, default=default_count)
     return features.select("line_id", "author", "n_posts", "topics")
 
@@ -93,3 +85,18 @@ def run_account_features(features: DataFrame, account_lines: DataFrame, out_path
     out = account_features(source, L.parse_account_lines(account_lines)).observe(written, F.count(F.lit(1)).alias("n"))
     K.write_account_features(out, out_path, mode)
     return {"read": read.get["n"], "written": written.get["n"]}
+
+
+def run_account_features_from_lines(spark, feature_path: str, account_path: str, out_path: str, mode: str = "errorifexists") -> dict:
+    """Author feature lines to ``account_id⇥⇥…`` lines, keeping each line's tail as written.
+
+    The first field of a feature line is the author handle; the rest is carried opaquely,
+    so any feature layout can be re-keyed.
+    """
+    read, written = Observation("read"), Observation("written")
+    keyed = L.read_keyed_features(spark, feature_path).observe(read, F.count(F.lit(1)).alias("n"))
+    accounts = L.account_map(L.read_account_ids(spark, account_path)).select(F.col("handle").alias("key"), "account_id")
+    out = keyed.join(accounts, "key").observe(written, F.count(F.lit(1)).alias("n"))
+    line = F.concat_ws("\t", F.col("account_id"), F.lit(""), F.col("tail"))
+    out.select(line.alias("value")).write.mode(mode).text(out_path)
+    return {"read": read.get["n"], "written": written.get["n"]}

@@ -141,3 +141,36 @@ def read_stopwords(spark: SparkSession, path: str | None = None) -> DataFrame:
     for language in ("english", "spanish", "portuguese", "german"):
         words.update(StopWordsRemover.loadDefaultStopWords(language))
     return spark.createDataFrame([(w,) for w in sorted(words)], "word string")
+
+
+# ---------------------------------------------------------------- path readers
+
+
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """A saved edge file: ``line_id, author, word, weight, reason`` (see :func:`parse_edge_lines`)."""
+    return parse_edge_lines(read_lines(spark, path))
+
+
+def read_topic_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Topic-model output: ``line_id, id, topics, n_topics`` (see :func:`parse_topic_lines`)."""
+    return parse_topic_lines(read_lines(spark, path))
+
+
+def read_post_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Post-count lines: ``line_id, author, n_posts`` (see :func:`parse_post_count_lines`)."""
+    return parse_post_count_lines(read_lines(spark, path))
+
+
+def read_keyed_features(spark: SparkSession, path: str) -> DataFrame:
+    """Feature lines: ``line_id, key, tail`` (see :func:`parse_keyed_features`)."""
+    return parse_keyed_features(read_lines(spark, path))
+
+
+def read_account_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Account-id lines: ``line_id, account_id, handle`` (see :func:`parse_account_lines`)."""
+    return parse_account_lines(read_lines(spark, path))
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """A post archive of JSON lines (plain or compressed text): ``line_id, raw``."""
+    return read_lines(spark, path, value_col="raw")
