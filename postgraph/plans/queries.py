@@ -632,3 +632,27 @@ def stream_hourly_post_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_hourly_post_volume")
     S.run_stream_hourly_volume(_archive_stream(spark, base_dir), run, f"{run}/_checkpoint")
     return S.read_hourly_volume(spark, run)
+
+
+def archive_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive file: lines, readable posts, rejected lines by reason and distinct authors.
+
+    A delivery with an unusual share of rejects shows up here before it reaches the graph.
+    """
+    t = Tables(spark, base_dir)
+    posts = P.parse_posts(t.post_lines.select("line_id", "archive", "raw"), keep=("archive",))
+    per_author = posts.groupBy("archive", "author").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("_posts"),
+        F.count(F.when(F.col("reason") == P.REASON_UNPARSABLE, F.lit(1))).alias("_unparsable"),
+        F.count(F.when(F.col("reason") == P.REASON_NO_AUTHOR, F.lit(1))).alias("_no_author"),
+        F.count(F.when(F.col("reason") == P.REASON_NO_TEXT, F.lit(1))).alias("_no_text"),
+    )
+    return per_author.groupBy("archive").agg(
+        F.sum("_n").cast("bigint").alias("n_lines"),
+        F.sum("_posts").cast("bigint").alias("n_posts"),
+        F.sum("_unparsable").cast("bigint").alias("n_unparsable"),
+        F.sum("_no_author").cast("bigint").alias("n_no_author"),
+        F.sum("_no_text").cast("bigint").alias("n_no_text"),
+        F.count("author").alias("n_authors"),
+    )

@@ -118,3 +118,21 @@ def test_posts_by_language(spark, odd_dir):
             e[1].add(author)
     got = {r.lang: (r.n_posts, r.n_authors) for r in Q.posts_by_language(spark, odd_dir).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
+
+
+def test_archive_quality(spark, odd_dir):
+    rows = tables.rows(odd_dir, "post_lines", "line_id, archive, raw")
+    want = {}
+    for _, archive, raw in rows:
+        author, _, reason = model.parse(raw)
+        e = want.setdefault(archive, [0, 0, 0, 0, 0, set()])
+        e[0] += 1
+        e[1] += reason is None
+        e[2] += reason == "unparsable"
+        e[3] += reason == "no_author"
+        e[4] += reason == "no_text"
+        if author is not None:
+            e[5].add(author)
+    got = {r.archive: (r.n_lines, r.n_posts, r.n_unparsable, r.n_no_author, r.n_no_text, r.n_authors)
+           for r in Q.archive_quality(spark, odd_dir).collect()}
+    assert got == {a: (*v[:5], len(v[5])) for a, v in want.items()}
