@@ -3,8 +3,9 @@
 Every vertex starts labelled with its own name.  Each round, a vertex takes the smallest
 label among itself and its neighbours, then the label of its label (pointer jumping,
 which shortens long chains).  Rounds repeat until no label changes; the final label is
-the smallest name in the component.  Each round's labels are checkpointed to the shared
-folder, so the lineage stays one round deep and a lost executor costs one round.
+the smallest name in the component.  Each round's labels are written to the shared
+folder and read back, so the lineage stays one round deep and a lost executor costs one
+round.
 """
 
 from __future__ import annotations
@@ -12,18 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postgraph.session import shared_dir
+from postgraph.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "author", dst: str = "word", max_rounds: int = 200) -> DataFrame:
     """``name, component, size`` for every vertex at either end of ``edges``."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint()
-    labels = (
+    links = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct(), "components-links")
+    labels = materialize(
         links.select(F.col("a").alias("v")).unionByName(links.select(F.col("b").alias("v"))).distinct()
-        .select("v", F.col("v").alias("label"))
-        .checkpoint()
+        .select("v", F.col("v").alias("label")),
+        "components-labels",
     )
     for _ in range(max_rounds):
         la = labels.select(F.col("v").alias("a"), F.col("label").alias("la"))
@@ -37,7 +36,7 @@ def connected_components(edges: DataFrame, src: str = "author", dst: str = "word
         best = offers.groupBy("v").agg(F.min("label").alias("label"))
         hop = best.select(F.col("v").alias("label"), F.col("label").alias("hop"))
         jumped = best.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped, "components-labels")
         changed = jumped.join(labels.select("v", F.col("label").alias("old")), "v").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:

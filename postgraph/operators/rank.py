@@ -1,7 +1,7 @@
 """Damped random-walk (PageRank) scores on a weighted directed graph.
 
 Scores are a small per-vertex table updated by one join and one aggregation per round,
-and checkpointed each round.  Mass of vertices without outgoing edges is spread evenly
+and written to the shared folder each round.  Mass of vertices without outgoing edges is spread evenly
 over all vertices, so scores always sum to one.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postgraph.session import shared_dir
+from postgraph.session import materialize
 
 
 def pagerank(
@@ -27,18 +27,17 @@ def pagerank(
     Rounds stop when the total absolute change falls below ``tol``.
     """
     spark = edges.sparkSession
-    shared_dir(spark)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     e = e.groupBy("u", "v").agg(F.sum("w").alias("w"))
     out = e.groupBy("u").agg(F.sum("w").alias("out"))
-    share = e.join(out, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p")).checkpoint()
+    share = materialize(e.join(out, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p")), "rank-edges")
     verts = e.select(F.col("u").alias("x")).unionByName(e.select(F.col("v").alias("x"))).distinct()
     verts = verts.join(out.select(F.col("u").alias("x"), F.lit(False).alias("dangling")), "x", "left")
-    verts = verts.select("x", F.coalesce("dangling", F.lit(True)).alias("dangling")).checkpoint()
+    verts = materialize(verts.select("x", F.coalesce("dangling", F.lit(True)).alias("dangling")), "rank-vertices")
     n = verts.count()
     if n == 0:
         return spark.createDataFrame([], "vertex string, score double")
-    scores = verts.select("x", "dangling", F.lit(1.0 / n).alias("s")).checkpoint()
+    scores = verts.select("x", "dangling", F.lit(1.0 / n).alias("s"))
     for _ in range(max_rounds):
         dangling_mass = scores.where("dangling").agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
         flow = share.join(scores.select(F.col("x").alias("u"), "s"), "u").groupBy(F.col("v").alias("x")).agg(
@@ -47,7 +46,8 @@ def pagerank(
         new = scores.select("x", "dangling", F.col("s").alias("old")).join(flow, "x", "left").select(
             "x", "dangling", "old",
             (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("in", F.lit(0.0)) + dangling_mass / F.lit(n))).alias("s"),
-        ).checkpoint()
+        )
+        new = materialize(new, "rank-scores")
         change = new.agg(F.sum(F.abs(F.col("s") - F.col("old")))).first()[0]
         scores = new.select("x", "dangling", "s")
         if change < tol:

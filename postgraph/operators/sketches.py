@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postgraph.session import shared_dir
+from postgraph.session import materialize
 
 #: Relative standard deviation asked of HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -31,7 +31,7 @@ def heavy_hitters(words: DataFrame, share: float = 0.001, k: int | None = None)
 
     Each partition keeps at most ``k`` Misra-Gries counters (default ``ceil(1/(share/2))``),
     so memory is bounded whatever the vocabulary.  Summaries are summed per word by a
-    small shuffle; the summaries are checkpointed so the words are read once.  A counter undercounts by at most the summed cuts ``D <= T/(k+1)``;
+    small shuffle; the summaries are written once so the words are read once.  A counter undercounts by at most the summed cuts ``D <= T/(k+1)``;
     reporting ``c + D`` gives ``weight <= est <= weight + share/2 * T``, and keeping
     estimates ``>= share * T`` returns every word at ``share`` and none below ``share/2``.
     """
@@ -64,10 +64,10 @@ def heavy_hitters(words: DataFrame, share: float = 0.001, k: int | None = None)
             "cut": [0] * len(counts) + [cut],
         })
 
-    shared_dir(words.sparkSession)
-    summary = words.select("word").mapInPandas(
-        lambda it: _misra_gries(it, k), "word string, c long, total long, cut long"
-    ).checkpoint()
+    summary = materialize(
+        words.select("word").mapInPandas(lambda it: _misra_gries(it, k), "word string, c long, total long, cut long"),
+        "heavy-hitter-summaries",
+    )
     totals = summary.agg(F.sum("total").alias("t"), F.sum("cut").alias("d"))
     t = totals.select("t").scalar()
     d = totals.select("d").scalar()

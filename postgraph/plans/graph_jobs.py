@@ -2,8 +2,8 @@
 
 Each job has a DataFrame form, which returns its main result lazily so it can be
 composed, and a ``run_*`` form that also writes the line files a topic model and the
-other jobs exchange.  The ``run_*`` forms cut lineage with ``checkpoint()`` (a reliable
-checkpoint in the session's shared folder) where a result feeds several outputs.
+other jobs exchange.  Where a result feeds several outputs it is written once to the
+session's shared folder and read back (:func:`postgraph.session.materialize`).
 """
 
 from __future__ import annotations

@@ -56,6 +56,16 @@ def _features(t: Tables) -> DataFrame:
     return FJ.author_features(_topics(t), t.author_list, t.word_list, activity)
 
 
+def _topic_authors(t: Tables) -> DataFrame:
+    """Topic rows with their decoded author (``line_id, author, topics``), without post counts.
+
+    Same rows and the same failure on a non-author id as the feature join; jobs that only
+    compare vectors skip counting posts over the archive.
+    """
+    named = J.decode_authors(_topics(t), t.author_list, t.word_list, on_missing="error")
+    return named.select("line_id", "author", "topics")
+
+
 def _created(t: Tables) -> DataFrame:
     """Counted posts with their UTC creation time (rows without a parsable time are left out)."""
     created = F.from_json(F.col("raw"), "created_at variant, _corrupt_record string", P.JSON_OPTIONS)
@@ -496,7 +506,7 @@ def dominant_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each feature row's strongest topic (lowest index on ties) and its share of the row's mass."""
     from postgraph.operators.topics import dominant_topic
 
-    return dominant_topic(_features(Tables(spark, base_dir)))
+    return dominant_topic(_topic_authors(Tables(spark, base_dir)))
 
 
 def topic_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -539,14 +549,14 @@ def similar_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each author's five most similar authors by cosine of summed topic vectors (exact)."""
     from postgraph.operators.similarity import similar_authors as exact
 
-    return exact(_features(Tables(spark, base_dir)))
+    return exact(_topic_authors(Tables(spark, base_dir)))
 
 
 def similar_authors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five similar authors per author from a bounded number of probed cells."""
     from postgraph.operators.similarity import similar_authors_approx as approx
 
-    return approx(_features(Tables(spark, base_dir)))
+    return approx(_topic_authors(Tables(spark, base_dir)))
 
 
 def approx_distinct_authors_by_day(spark: SparkSession, base_dir: str) -> DataFrame:

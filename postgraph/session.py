@@ -53,12 +53,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared folder and return a DataFrame reading it back.
+def materialize(df, label: str = "table"):
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Use where a result feeds several branches of a plan that the optimizer would otherwise
-    recompute separately.  The reliable checkpoint also cuts the lineage, so a lost
-    executor does not force recomputation from the raw input.
+    recompute separately, or between rounds of an iterative job.  Reading back a written
+    table cuts the lineage (a lost executor does not force recomputation from the raw
+    input), computes the rows only once (an eager ``checkpoint()`` runs its plan twice and
+    stores rows with Java serialization) and gives the planner the table's real size.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("errorifexists").parquet(os.path.join(path, "data"))
+    return spark.read.parquet(os.path.join(path, "data"))

@@ -30,6 +30,24 @@ def load(spark: SparkSession, base_dir: str, name: str, columns: tuple[str, ...]
     return df.select(*cols) if cols else df
 
 
+#: Tables whose rows carry CPU-heavy per-row work (JSON parsing, tokenizing).
+SPREAD_TABLES = ("post_lines",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores over all cores.
+
+    A few large files or row groups give only a few scan tasks, which would leave most
+    cores idle during parsing and tokenizing.  A big input made of many files already has
+    enough partitions and is returned unchanged, so no shuffle of raw data is added at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy access to the tables under one folder: ``Tables(spark, base).post_lines``."""
 
@@ -40,4 +58,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_COLUMNS:
             raise AttributeError(name)
-        return load(self.spark, self.base_dir, name)
+        df = load(self.spark, self.base_dir, name)
+        return spread(df) if name in SPREAD_TABLES else df
