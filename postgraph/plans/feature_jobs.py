@@ -23,15 +23,20 @@ def author_activity(posts: DataFrame, min_posts: int = MIN_ACTIVE_POSTS) -> Data
     return P.filter_active_authors(P.count_posts(posts), min_posts)
 
 
-def post_counts(posts: DataFrame, raw_lines: DataFrame) -> DataFrame:
+def post_counts(posts: DataFrame) -> DataFrame:
     """Counted posts per author with no threshold: ``author, n_posts, n_distinct``.
 
-    ``n_distinct`` counts distinct raw lines; a 64-bit hash of each line stands in for the
-    line itself in the distinct count, so the shuffle carries 8 bytes per row.
+    ``posts`` is :func:`postgraph.operators.posts.parse_posts` output that kept the
+    ``raw`` line (``keep=("raw",)``).
+    ``n_distinct`` counts distinct raw lines.  Lines are grouped per author by their
+    SHA-256 digest (32 bytes shuffled instead of the whole line; a collision is not a
+    practical concern), first per (author, digest) so repeated deliveries combine
+    map-side, then per author, which needs no distinct aggregate.
     """
-    counted = P.counted_posts(posts).join(raw_lines.select("line_id", F.xxhash64("raw").alias("_h")), "line_id")
-    return counted.groupBy("author").agg(
-        F.count(F.lit(1)).alias("n_posts"), F.count_distinct("_h").alias("n_distinct")
+    counted = P.counted_posts(posts).select("author", F.unhex(F.sha2(F.col("raw"), 256)).alias("_d"))
+    per_line = counted.groupBy("author", "_d").agg(F.count(F.lit(1)).alias("_n"))
+    return per_line.groupBy("author").agg(
+        F.sum("_n").cast("bigint").alias("n_posts"), F.count(F.lit(1)).alias("n_distinct")
     )
 
 

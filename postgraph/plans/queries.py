@@ -381,8 +381,8 @@ def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counted posts per author, with the number of distinct lines among them."""
-    t = Tables(spark, base_dir)
-    return FJ.post_counts(_posts(t), t.post_lines.select("line_id", "raw"))
+    lines = Tables(spark, base_dir).post_lines.select("line_id", "raw")
+    return FJ.post_counts(P.parse_posts(lines, keep=("raw",)))
 
 
 def load_topic_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
