@@ -29,16 +29,18 @@ def connected_components(edges: DataFrame, src: str = "author", dst: str = "word
         lb = labels.select(F.col("v").alias("b"), F.col("label").alias("lb"))
         joined = links.join(la, "a").join(lb, "b")
         offers = (
-            joined.select(F.col("a").alias("v"), F.col("lb").alias("label"))
-            .unionByName(joined.select(F.col("b").alias("v"), F.col("la").alias("label")))
-            .unionByName(labels.select("v", "label"))
+            joined.select(F.col("a").alias("v"), F.col("lb").alias("label"), F.lit(None).cast("string").alias("old"))
+            .unionByName(joined.select(F.col("b").alias("v"), F.col("la").alias("label"), F.lit(None).cast("string").alias("old")))
+            .unionByName(labels.select("v", "label", F.col("label").alias("old")))
         )
-        best = offers.groupBy("v").agg(F.min("label").alias("label"))
+        best = offers.groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         hop = best.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        jumped = best.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
+        jumped = best.join(hop, "label", "left").select(
+            "v", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
+        )
         jumped = materialize(jumped, "components-labels")
-        changed = jumped.join(labels.select("v", F.col("label").alias("old")), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("v", "label")
         if changed == 0:
             break
     else:
