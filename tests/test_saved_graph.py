@@ -1,6 +1,7 @@
 """Saved edge files, vertex lists and re-encoding."""
 
 import collections
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -114,3 +115,27 @@ def test_filter_vocabulary(spark, odd_dir):
     assert {tuple(r) for r in Q.filter_vocabulary(spark, odd_dir).collect()} == want
     entries = collections.Counter(w for (w,) in tables.rows(odd_dir, "stop_words", "word"))
     assert {r.word: r.n_lines for r in Q.stop_list(spark, odd_dir).collect()} == dict(entries)
+
+
+def test_edge_table_upsert_skips_applied_archives(spark, small_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from postgraph.plans import archive_jobs as A
+    from postgraph.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    table = os.path.join(tempfile.mkdtemp(prefix="postgraph-upsert-test-"), "edges")
+    lines = t.post_lines.select("line_id", "archive", "raw")
+    archives = sorted(r.archive for r in lines.select("archive").distinct().collect())
+    first = lines.where(F.col("archive").isin(*archives[: len(archives) // 2]))
+    old = spark.createDataFrame([("@seed", "spark", 5)], "author string, word string, weight bigint")
+    A.run_update_saved_graph(spark, table, first, t.lexicon, t.stop_words, initial=old)
+    A.run_update_saved_graph(spark, table, first, t.lexicon, t.stop_words, initial=old)
+    A.run_update_saved_graph(spark, table, lines, t.lexicon, t.stop_words, initial=old)
+    A.run_update_saved_graph(spark, table, lines, t.lexicon, t.stop_words, initial=old)
+    got = {(r.author, r.word): r.weight for r in A.read_versioned(spark, table).collect()}
+    want = {(r.author, r.word): r.weight for r in A.upsert_edges(old, Q.author_word_edges(spark, small_dir)).collect()}
+    assert got == want
+    assert A.applied_batches(spark, table) == set(archives)
