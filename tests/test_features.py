@@ -111,3 +111,53 @@ def test_dominant_topics(spark, small_dir):
     for k, (a, topic, share) in want.items():
         assert got[k][:2] == (a, topic)
         assert (share is None and got[k][2] is None) or abs(got[k][2] - share) < 1e-12
+
+
+def _edges(base):
+    rows = model.terms(tables.rows(base, "post_lines", "line_id, raw"), tables.lexicon(base), tables.stop(base))
+    return model.edges(rows)
+
+
+def test_profiles_and_unmatched_authors(spark, small_dir):
+    counts = _counts(small_dir)
+    edges = _edges(small_dir)
+    features = _features(small_dir)
+    winners = model.account_winners(tables.rows(small_dir, "account_ids", "line_id, line"))
+    degree = collections.defaultdict(lambda: [0, 0])
+    for (a, _), n in edges.items():
+        degree[a][0] += 1
+        degree[a][1] += n
+    rows = collections.Counter(a for a, _, _ in features.values())
+    want = {a: (n, degree[a][0], degree[a][1], rows[a], winners.get(a)) for a, n in counts.items()}
+    got = {r.author: (r.n_posts, r.n_words, r.total_weight, r.n_topic_rows, r.account_id)
+           for r in Q.author_profiles(spark, small_dir).collect()}
+    assert got == want
+    folded = {h.lower() for h in winners}
+    posts = {a: n for a, n, _ in features.values()}
+    want = {a: (rows[a], posts[a], a.lower() in folded) for a in rows if a not in winners}
+    got = {r.author: (r.n_rows, r.n_posts, r.has_case_variant) for r in Q.unmatched_authors(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_encode_with_saved_lists_and_update(spark, small_dir):
+    edges = _edges(small_dir)
+    words = tables.rows(small_dir, "word_list", "pos, name")
+    authors = tables.rows(small_dir, "author_list", "pos, name")
+    w = len(words)
+    word_id = {n: p for p, n in sorted(words)}
+    author_id = {n: w + p for p, n in sorted(authors)}
+    want = {(a, x): (n, author_id[a], word_id[x]) for (a, x), n in edges.items() if a in author_id and x in word_id}
+    got = {(r.author, r.word): (r.weight, r.src, r.dst) for r in Q.encode_with_saved_lists(spark, small_dir).collect()}
+    assert got == want
+    old = collections.Counter()
+    for _, a, x, n in model.saved_edge_rows(tables.rows(small_dir, "saved_edges", "line_id, line")):
+        if n != 0:
+            old[(a, x)] += n
+    seen = set()
+    for _, a, x, n in model.saved_edge_rows(tables.rows(small_dir, "saved_edges", "line_id, line")):
+        if n != 0:
+            seen.add((a, x))
+    keys = seen | set(edges)
+    want = {k: (old.get(k, 0), edges.get(k, 0), old.get(k, 0) + edges.get(k, 0)) for k in keys}
+    got = {(r.author, r.word): (r.old_weight, r.new_weight, r.weight) for r in Q.update_saved_graph(spark, small_dir).collect()}
+    assert got == want
