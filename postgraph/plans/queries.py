@@ -488,7 +488,7 @@ def author_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = _posts(t)
     counts = P.count_posts(posts)
     degrees = G.author_degrees(GJ.author_word_edges(posts, t.lexicon, t.stop_words)).select("author", "n_words", "total_weight")
-    activity = FJ.author_activity(posts)
+    activity = P.filter_active_authors(counts, FJ.MIN_ACTIVE_POSTS)
     features = FJ.author_features(_topics(t), t.author_list, t.word_list, activity)
     topic_rows = features.groupBy("author").agg(F.count(F.lit(1)).alias("n_topic_rows"))
     accounts = L.account_map(_accounts(t)).select(F.col("handle").alias("author"), "account_id")
