@@ -7,9 +7,10 @@ None uses look-around, so the same patterns also run in engines with RE2-style r
 # the very ends (``$`` would also accept a trailing newline).
 RX_TERM = r"\A[a-z]{3,}\z"
 
-# A repost credit: RT, via, from or retweet, white space, a handle and a colon.
-# Case-sensitive, the colon is required, and there is no word boundary on the left.
-RX_REPOST = r"(?:RT|via|from|retweet)\s+(@\w+):"
+# A repost credit: RT, via, from or retweet, white space, a handle (letters, digits or
+# underscores) and a colon.  Case-sensitive, the colon is required, and there is no word
+# boundary on the left.  Group 1 is the handle with its @.
+RX_REPOST = r"(?:RT|via|from|retweet)\s+(@[\p{L}\p{N}_]+):"
 
 # The token forms, tried in this order at each position; the first that matches wins and
 # takes its longest match.  White space separates tokens and is dropped.

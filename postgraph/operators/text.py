@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgraph.functions.columns import is_term
-from postgraph.functions.patterns import RX_TOKEN, TOKEN_EMOTICON, TOKEN_WORD, full_match
+from postgraph.functions.patterns import RX_REPOST, RX_TOKEN, TOKEN_EMOTICON, TOKEN_WORD, full_match
 
 #: Tags kept as content words: nouns, verbs and proper nouns.
 CONTENT_TAGS = ("N", "V", "^")
@@ -22,8 +22,6 @@ CONTENT_TAGS = ("N", "V", "^")
 LITERAL_TAGS = ("n", "v", "^")
 DEFAULT_TAG = "N"
 
-# A repost credit; the handle is letters, digits or underscores (Unicode).
-RX_REPOST_CREDIT = r"(?:RT|via|from|retweet)\s+(@[\p{L}\p{N}_]+):"
 
 
 def tokenize_posts(posts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -125,7 +123,7 @@ def bag_of_words(terms: DataFrame) -> DataFrame:
 
 def repost_chains(posts: DataFrame, text_col: str = "text") -> DataFrame:
     """Handles credited by repost markers, latest marker first: ``line_id, author, chain``."""
-    chain = F.reverse(F.regexp_extract_all(F.col(text_col), F.lit(RX_REPOST_CREDIT), 1))
+    chain = F.reverse(F.regexp_extract_all(F.col(text_col), F.lit(RX_REPOST), 1))
     return posts.select("line_id", "author", chain.alias("chain"))
 
 

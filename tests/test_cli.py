@@ -1,6 +1,5 @@
 """The command-line jobs chained through text files, as a pipeline would run them."""
 
-import json
 import os
 import tempfile
 
