@@ -76,3 +76,13 @@ def parse_created_at(text: Column) -> Column:
     Values of any other shape give NULL.
     """
     return F.when(text.rlike(_CREATED_AT_RX), F.try_to_timestamp(F.substring(text, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy")))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour holding instant ``ts``, independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of instant ``ts``, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postgraph.functions.columns import parse_created_at, with_once
+from postgraph.functions.columns import parse_created_at, utc_date, utc_hour, with_once
 from postgraph.operators import graph as G
 from postgraph.operators import ids as I
 from postgraph.operators import joins as J
@@ -146,7 +146,7 @@ def posts_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_post_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts and distinct authors per UTC hour of creation."""
-    rows = _created(Tables(spark, base_dir)).withColumn("hour", F.date_trunc("hour", F.col("created")))
+    rows = _created(Tables(spark, base_dir)).withColumn("hour", utc_hour(F.col("created")))
     return rows.groupBy("hour").agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("author").alias("n_authors"))
 
 
@@ -561,7 +561,7 @@ def similar_authors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_authors_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct authors and exact posts per UTC creation day."""
-    rows = _created(Tables(spark, base_dir)).withColumn("day", F.to_date("created"))
+    rows = _created(Tables(spark, base_dir)).withColumn("day", utc_date(F.col("created")))
     return rows.groupBy("day").agg(
         F.approx_count_distinct("author", 0.01).cast("double").alias("est_authors"), F.count(F.lit(1)).alias("n_posts")
     )
