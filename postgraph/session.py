@@ -33,14 +33,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir``.  Only when the session has none (a local
     run or a test) is a fresh private folder created and registered, so that
-    ``DataFrame.checkpoint()`` and streaming checkpoints have somewhere to go.
+    intermediate tables and streaming checkpoints have somewhere to go.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
+    try:
+        context = spark.sparkContext
+        path = path or context.getConf().get("spark.checkpoint.dir", None)
+    except Exception:
+        context = None  # a remote session has no local SparkContext
     if not path:
         path = tempfile.mkdtemp(prefix="postgraph-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if context is not None:
+        context.setCheckpointDir(path)
     return path
 
 

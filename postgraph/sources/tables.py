@@ -42,10 +42,12 @@ def spread(df: DataFrame) -> DataFrame:
     enough partitions and is returned unchanged, so no shuffle of raw data is added at
     scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a remote session exposes no partition counts; leave the plan as it is
+    return df.repartition(cores) if partitions < cores else df
 
 
 class Tables:
