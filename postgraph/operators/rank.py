@@ -38,17 +38,21 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "vertex string, score double")
     scores = verts.select("x", "dangling", F.lit(1.0 / n).alias("s"))
+    dangling_mass = scores.where("dangling").agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling_mass = scores.where("dangling").agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
         flow = share.join(scores.select(F.col("x").alias("u"), "s"), "u").groupBy(F.col("v").alias("x")).agg(
             F.sum(F.col("s") * F.col("p")).alias("in")
         )
         new = scores.select("x", "dangling", F.col("s").alias("old")).join(flow, "x", "left").select(
             "x", "dangling", "old",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("in", F.lit(0.0)) + dangling_mass / F.lit(n))).alias("s"),
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("in", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("s"),
         )
         new = materialize(new, "rank-scores")
-        change = new.agg(F.sum(F.abs(F.col("s") - F.col("old")))).first()[0]
+        # One pass over the written scores gives the change and the next round's dangling mass.
+        change, dangling_mass = new.agg(
+            F.sum(F.abs(F.col("s") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("s"))), F.lit(0.0)),
+        ).first()
         scores = new.select("x", "dangling", "s")
         if change < tol:
             break
