@@ -30,7 +30,9 @@ def read_lines(spark: SparkSession, path: str, key_col: str = "line_id", value_c
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    numbered = assign_dense_ids(raw, order_by=["_seq"], buckets=[F.col("_file"), F.col("_block")], id_col=key_col)
+    numbered = assign_dense_ids(
+        raw, order_by=["_seq"], buckets=[F.col("_file"), F.col("_block")], id_col=key_col, bounded_buckets=False
+    )
     return numbered.select(key_col, value_col)
 
 
