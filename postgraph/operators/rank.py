@@ -19,12 +19,13 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_rounds: int = 500,
 ) -> DataFrame:
     """``vertex, score`` solving score = (1-d)/N + d * (walk along edges + dangling mass / N).
 
-    Rounds stop when the total absolute change falls below ``tol``.
+    Rounds stop when the total absolute change falls below ``tol``; the remaining error is
+    then at most ``tol * damping / (1 - damping)`` in total.
     """
     spark = edges.sparkSession
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
