@@ -47,12 +47,14 @@ def shape_tag(token: Column) -> Column:
 def tag_tokens(tokens: DataFrame, lexicon: DataFrame, default_tag: str = DEFAULT_TAG) -> DataFrame:
     """Add ``tag``: a shape rule, else the lexicon tag of the lower-cased token, else ``default_tag``.
 
-    ``lexicon`` has ``word, tag`` with one row per word.  Only tokens without a shape tag
-    take part in the join; Catalyst broadcasts the lexicon when its size allows.
+    ``lexicon`` has ``word, tag`` with one row per word.  Catalyst broadcasts the lexicon
+    when its size allows.  Tokens with a shape tag join on a unique key that no lexicon
+    word can equal (it starts with a NUL character), rather than on NULL, so that a
+    sort-merge join spreads them evenly instead of sending them all to one partition.
     """
-    shaped = tokens.withColumn("_shape", shape_tag(F.col("token"))).withColumn(
-        "_key", F.when(F.col("_shape").isNull(), F.lower(F.col("token")))
-    )
+    shaped = tokens.withColumn("_shape", shape_tag(F.col("token")))
+    unmatched = F.concat(F.lit("\u0000"), F.col("line_id").cast("string"), F.lit("/"), F.col("pos").cast("string"))
+    shaped = shaped.withColumn("_key", F.when(F.col("_shape").isNull(), F.lower(F.col("token"))).otherwise(unmatched))
     lex = lexicon.select(F.col("word").alias("_key"), F.col("tag").alias("_lex"))
     joined = shaped.join(lex, "_key", "left")
     cols = [c for c in tokens.columns]
