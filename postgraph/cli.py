@@ -41,33 +41,33 @@ def _lexicon(spark, path):
 def main(argv=None) -> dict:
     ap = argparse.ArgumentParser(prog="postgraph")
     sub = ap.add_subparsers(dest="job", required=True)
-    b = sub.add_parser("build-graph")
-    b.add_argument("--archive", required=True)
-    b.add_argument("--lexicon")
-    b.add_argument("--stopwords")
-    b.add_argument("--out", required=True)
-    b.add_argument("--literal-tags", action="store_true")
-    b.add_argument("--shuffle-joins", action="store_true")
-    r = sub.add_parser("refilter-graph")
-    r.add_argument("--edges", required=True)
-    r.add_argument("--stopwords")
-    r.add_argument("--out", required=True)
-    e = sub.add_parser("encode-saved-graph")
+    b = sub.add_parser("build-graph", help="archive -> edges, vertex lists and encoded edges")
+    b.add_argument("--archive", required=True, help="folder or file of JSON post lines")
+    b.add_argument("--lexicon", help="Parquet table or tab-separated file of word, tag (default: empty, every word is a noun)")
+    b.add_argument("--stopwords", help="stop-list file, one entry per line (default: Spark stop lists plus twitter)")
+    b.add_argument("--out", required=True, help="output folder")
+    b.add_argument("--literal-tags", action="store_true", help="keep only tokens tagged exactly n, v or ^")
+    b.add_argument("--shuffle-joins", action="store_true", help="turn names into ids by shuffle joins (for very large vocabularies)")
+    r = sub.add_parser("refilter-graph", help="re-filter saved edges and rebuild vertex lists")
+    r.add_argument("--edges", required=True, help="saved author-word-weight edge lines")
+    r.add_argument("--stopwords", help="stop-list file, one entry per line (default: Spark stop lists plus twitter)")
+    r.add_argument("--out", required=True, help="output folder")
+    e = sub.add_parser("encode-saved-graph", help="encode saved edges with saved vertex lists")
     for name in ("--edges", "--users", "--words", "--out"):
         e.add_argument(name, required=True)
-    a = sub.add_parser("author-activity")
-    a.add_argument("--archive", required=True)
-    a.add_argument("--out", required=True)
-    f = sub.add_parser("author-features")
+    a = sub.add_parser("author-activity", help="authors with more than three posts")
+    a.add_argument("--archive", required=True, help="folder or file of JSON post lines")
+    a.add_argument("--out", required=True, help="output folder")
+    f = sub.add_parser("author-features", help="topic rows joined to author handles and post counts")
     for name in ("--topics", "--users", "--words", "--archive", "--out"):
         f.add_argument(name, required=True)
-    c = sub.add_parser("account-features")
+    c = sub.add_parser("account-features", help="author feature lines re-keyed by account id")
     for name in ("--features", "--accounts", "--out"):
         c.add_argument(name, required=True)
-    v = sub.add_parser("filter-vocabulary")
+    v = sub.add_parser("filter-vocabulary", help="word list lines passing the term rule")
     v.add_argument("--words", required=True)
-    v.add_argument("--stopwords")
-    v.add_argument("--out", required=True)
+    v.add_argument("--stopwords", help="stop-list file, one entry per line (default: Spark stop lists plus twitter)")
+    v.add_argument("--out", required=True, help="output folder")
     args = ap.parse_args(argv)
 
     spark = get_session()

@@ -9,9 +9,12 @@ from postgraph.functions.columns import (
     strict_int,
     fail_when,
     strip_trailing_tabs,
+    utc_date,
+    utc_hour,
+    with_once,
 )
 
 __all__ = [
     "RX_REPOST", "RX_TERM", "RX_TOKEN", "author_handle", "is_term", "parse_created_at",
-    "strict_long", "strict_int", "fail_when", "strip_trailing_tabs",
+    "strict_long", "strict_int", "fail_when", "strip_trailing_tabs", "utc_date", "utc_hour", "with_once",
 ]
