@@ -1,6 +1,7 @@
 """Strict JSON field access, duplicates and arrival times."""
 
 import collections
+import os
 import datetime
 import json
 
@@ -136,3 +137,18 @@ def test_archive_quality(spark, odd_dir):
     got = {r.archive: (r.n_lines, r.n_posts, r.n_unparsable, r.n_no_author, r.n_no_text, r.n_authors)
            for r in Q.archive_quality(spark, odd_dir).collect()}
     assert got == {a: (*v[:5], len(v[5])) for a, v in want.items()}
+
+
+def test_deduplicated_table_rerun_is_identical(spark, small_dir):
+    import tempfile
+
+    from postgraph.plans import archive_jobs as A
+    from postgraph.sources.tables import Tables
+
+    table = os.path.join(tempfile.mkdtemp(prefix="postgraph-dedupe-test-"), "archive")
+    lines = Tables(spark, small_dir).post_lines
+    A.run_deduplicate_archive(spark, lines, table)
+    first = sorted(tuple(r) for r in A.read_versioned(spark, table).collect())
+    A.run_deduplicate_archive(spark, lines, table)
+    second = sorted(tuple(r) for r in A.read_versioned(spark, table).collect())
+    assert first == second == sorted(tuple(r) for r in Q.deduplicate_archive(spark, small_dir).collect())
