@@ -23,6 +23,9 @@ QUERY_SQL = {
     "account_map": "account_handles.sql",
     "account_conflicts": "repeated_account_handles.sql",
     "translate_edge_pairs": "translated_edge_pairs.sql",
+    "post_counts": "posts_per_author.sql",
+    "author_activity": "active_authors.sql",
+    "post_reject_summary": "rejects_by_reason.sql",
 }
 
 
