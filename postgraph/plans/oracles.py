@@ -26,6 +26,12 @@ QUERY_SQL = {
     "post_counts": "posts_per_author.sql",
     "author_activity": "active_authors.sql",
     "post_reject_summary": "rejects_by_reason.sql",
+    "extract_typed_fields": "strict_fields.sql",
+    "posts_by_language": "posts_per_language.sql",
+    "duplicate_posts": "repeated_post_ids.sql",
+    "archive_quality": "archive_file_quality.sql",
+    "validate_saved_graph": "saved_edge_problems.sql",
+    "encode_saved_graph": "encoded_saved_edges.sql",
 }
 
 
