@@ -32,6 +32,11 @@ QUERY_SQL = {
     "archive_quality": "archive_file_quality.sql",
     "validate_saved_graph": "saved_edge_problems.sql",
     "encode_saved_graph": "encoded_saved_edges.sql",
+    "author_word_edges": "author_word_weights.sql",
+    "word_frequencies": "content_word_statistics.sql",
+    "mention_graph": "mention_counts.sql",
+    "hashtag_counts": "hashtag_statistics.sql",
+    "repost_graph": "repost_credit_counts.sql",
 }
 
 
