@@ -37,6 +37,15 @@ QUERY_SQL = {
     "mention_graph": "mention_counts.sql",
     "hashtag_counts": "hashtag_statistics.sql",
     "repost_graph": "repost_credit_counts.sql",
+    "tokenize_posts": "post_tokens.sql",
+    "content_terms": "post_content_terms.sql",
+    "bag_of_words": "post_term_counts.sql",
+    "author_degrees": "author_word_degrees.sql",
+    "top_words_per_author": "heaviest_words_per_author.sql",
+    "top_words_overall": "most_used_words.sql",
+    "graph_stats": "graph_size.sql",
+    "repost_chains": "post_repost_chains.sql",
+    "normalize_text": "normalized_post_text.sql",
 }
 
 
