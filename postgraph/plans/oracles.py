@@ -46,6 +46,13 @@ QUERY_SQL = {
     "graph_stats": "graph_size.sql",
     "repost_chains": "post_repost_chains.sql",
     "normalize_text": "normalized_post_text.sql",
+    "author_features": "topic_features.sql",
+    "account_features": "account_topic_features.sql",
+    "dominant_topics": "dominant_topic_shares.sql",
+    "handle_case_conflicts": "case_variant_handles.sql",
+    "validate_topic_rows": "topic_row_problems.sql",
+    "active_author_edges": "active_author_word_edges.sql",
+    "tag_tokens": "tagged_tokens.sql",
 }
 
 
