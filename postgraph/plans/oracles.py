@@ -53,6 +53,10 @@ QUERY_SQL = {
     "validate_topic_rows": "topic_row_problems.sql",
     "active_author_edges": "active_author_word_edges.sql",
     "tag_tokens": "tagged_tokens.sql",
+    "encode_with_saved_lists": "edges_in_saved_id_space.sql",
+    "update_saved_graph": "saved_plus_fresh_edges.sql",
+    "topic_popularity": "topic_dominance_counts.sql",
+    "unmatched_authors": "authors_without_account.sql",
 }
 
 
