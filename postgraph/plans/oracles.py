@@ -57,6 +57,8 @@ QUERY_SQL = {
     "update_saved_graph": "saved_plus_fresh_edges.sql",
     "topic_popularity": "topic_dominance_counts.sql",
     "unmatched_authors": "authors_without_account.sql",
+    "extract_json_paths": "json_path_values.sql",
+    "author_profiles": "author_profile_rows.sql",
 }
 
 
