@@ -1,11 +1,13 @@
 """Connected components by iterated minimum-label propagation with pointer jumping.
 
-Every vertex starts labelled with its own name.  Each round, a vertex takes the smallest
-label among itself and its neighbours, then the label of its label (pointer jumping,
-which shortens long chains).  Rounds repeat until no label changes; the final label is
-the smallest name in the component.  Each round's labels are written to the shared
-folder and read back, so the lineage stays one round deep and a lost executor costs one
-round.
+Every vertex starts labelled with itself.  Each round, a vertex takes the smallest label
+among itself and its neighbours, then the label of its label (pointer jumping, which
+shortens long chains).  Rounds repeat until no label changes; the final label is the
+smallest vertex of the component.  Each round's labels are written to the shared folder
+and read back, so the lineage stays one round deep and a lost executor costs one round.
+
+Late in a run most vertices carry few distinct labels, so the jump looks up each distinct
+label once, in a table that shrinks every round.
 """
 
 from __future__ import annotations
@@ -16,34 +18,33 @@ from pyspark.sql import functions as F
 from postgraph.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "author", dst: str = "word", max_rounds: int = 200) -> DataFrame:
-    """``name, component, size`` for every vertex at either end of ``edges``."""
-    links = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct(), "components-links")
-    labels = materialize(
-        links.select(F.col("a").alias("v")).unionByName(links.select(F.col("b").alias("v"))).distinct()
-        .select("v", F.col("v").alias("label")),
-        "components-labels",
-    )
+def component_labels(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
+    """``v, label`` for every vertex at either end of ``edges``; ``label`` is the smallest vertex it can reach."""
+    a, b = F.col(src), F.col(dst)
+    both = edges.where(a.isNotNull() & b.isNotNull()).select(F.inline(F.array(
+        F.struct(a.alias("v"), b.alias("near")), F.struct(b.alias("v"), a.alias("near"))
+    )))
+    links = materialize(both.distinct(), "components-links")
+    labels = materialize(links.groupBy("v").agg(F.min("near").alias("near")).select("v", F.least("v", "near").alias("label")), "components-labels")
     for _ in range(max_rounds):
-        la = labels.select(F.col("v").alias("a"), F.col("label").alias("la"))
-        lb = labels.select(F.col("v").alias("b"), F.col("label").alias("lb"))
-        joined = links.join(la, "a").join(lb, "b")
-        offers = (
-            joined.select(F.col("a").alias("v"), F.col("lb").alias("label"), F.lit(None).cast("string").alias("old"))
-            .unionByName(joined.select(F.col("b").alias("v"), F.col("la").alias("label"), F.lit(None).cast("string").alias("old")))
-            .unionByName(labels.select("v", "label", F.col("label").alias("old")))
+        offers = links.join(labels.select(F.col("v").alias("near"), "label"), "near").groupBy("v").agg(F.min("label").alias("offer"))
+        hops = (
+            labels.select(F.col("label").alias("of")).distinct()
+            .join(labels.select(F.col("v").alias("of"), F.col("label").alias("hop")), "of")
         )
-        best = offers.groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        hop = best.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        jumped = best.join(hop, "label", "left").select(
-            "v", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
+        jumped = (
+            labels.join(offers, "v", "left").join(hops, F.col("label") == F.col("of"), "left")
+            .select("v", F.least("label", "offer", "hop").alias("label"), F.col("label").alias("old"))
         )
         jumped = materialize(jumped, "components-labels")
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("v", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return labels
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def connected_components(edges: DataFrame, src: str = "author", dst: str = "word", max_rounds: int = 200) -> DataFrame:
+    """``name, component, size`` for every vertex at either end of ``edges``."""
+    labels = component_labels(edges, src, dst, max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("v").alias("name"), F.col("label").alias("component"), "size")
