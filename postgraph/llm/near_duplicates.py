@@ -6,8 +6,10 @@ agree in all bins of a band share a bucket.  Texts with equal shingle sets form
 only one text of a class takes part, so copies never multiply.
 
 Within a bucket every text is compared with one hub, the text with most bucket mates, which
-gives a star of pairs instead of all pairs.  A text that no link ties to its bucket's hub is then
-compared with the bucket's other groups, so links away from the hub are found as well.
+gives a star of pairs instead of all pairs.  Links away from the hub remain to be found, between
+texts that the stars left in different groups.  In a small bucket each such text is compared with
+the other groups.  A crowded bucket comes from passages that many texts share, so its texts are
+joined by their rarest shingles instead: two similar texts share one of them.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from postgraph.session import materialize
 #: bucket with a probability below 1e-7.
 BINS, BAND = 128, 4
 
+#: Texts in a bucket from which on it counts as crowded.
+CROWD = 32
+
 _EDGES = (np.arange(BINS, dtype=np.uint64) << np.uint64(57))
 _BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 _SALTS = mix(np.arange(1, BINS // BAND + 1, dtype=np.uint64))
@@ -93,6 +98,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _by_rare_shingles(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``a, b`` among ``groups`` (``id, n, group``), from different groups.
+
+    With shingles ordered from rare to frequent, two similar texts share one of their first
+    ``n - percent * n + 1``.  Passages that many texts share come last and join nothing.
+    """
+    shingles = sets.join(groups, "id").select("id", "n", "group", F.explode("shingles").alias("s"))
+    counts = shingles.groupBy("s").agg(F.count(F.lit(1)).alias("df"))
+    ordered = shingles.join(counts, "s").groupBy("id", "n", "group").agg(F.array_sort(F.collect_list(F.struct("df", "s"))).alias("by_df"))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1
+    rare = ordered.select("id", "n", "group", F.inline(F.slice("by_df", F.lit(1), first.cast("int")))).where("df > 1").drop("df")
+    a, b = rare, rare.select(F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("group").alias("b_group"), "s")
+    alike = 100 * F.least("n", "b_n") >= percent * F.greatest("n", "b_n")
+    return a.join(b, "s").where((F.col("id") < F.col("b")) & (F.col("group") != F.col("b_group")) & alike).select(F.col("id").alias("a"), "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -125,12 +146,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     label = component_labels(links, "a", "b")
     own = lambda name, out: label.select(F.col("v").alias(name), F.col("label").alias(out))
     grouped = buckets.join(own("id", "group"), "id", "left").join(own("hub", "hub_group"), "hub", "left").select(
-        "key", "id", "n", "hub", F.coalesce("group", "id").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")
+        "key", "id", "n", "m", "hub", F.coalesce("group", "id").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")
     )
     grouped = materialize(grouped, "near-groups")
-    apart = grouped.where(F.col("group") != F.col("hub_group")).select("key", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("group").alias("a_group"))
-    rest = apart.join(grouped.where(F.col("id") != F.col("hub")), "key").where((F.col("group") != F.col("a_group")) & alike(F.col("n"), F.col("a_n")))
+    small, apart = grouped.where(F.col("m") <= CROWD), F.col("group") != F.col("hub_group")
+    apart = small.where(apart).select("key", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("group").alias("a_group"))
+    rest = apart.join(small.where(F.col("id") != F.col("hub")), "key").where((F.col("group") != F.col("a_group")) & alike(F.col("n"), F.col("a_n")))
     rest = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    crowded = materialize(grouped.where(F.col("m") > CROWD).select("id", "n", "group").distinct(), "near-crowded")
+    rest = rest.unionByName(_by_rare_shingles(sets, crowded, percent)).distinct()
     links = links.unionByName(_confirmed(rest, sets, percent))
 
     groups = component_labels(links, "a", "b")
