@@ -108,10 +108,14 @@ def _by_rare_shingles(sets: DataFrame, groups: DataFrame, percent: int) -> DataF
     counts = shingles.groupBy("s").agg(F.count(F.lit(1)).alias("df"))
     ordered = shingles.join(counts, "s").groupBy("id", "n", "group").agg(F.array_sort(F.collect_list(F.struct("df", "s"))).alias("by_df"))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1
-    rare = ordered.select("id", "n", "group", F.inline(F.slice("by_df", F.lit(1), first.cast("int")))).where("df > 1").drop("df")
-    a, b = rare, rare.select(F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("group").alias("b_group"), "s")
+    prefix = F.filter(F.slice("by_df", F.lit(1), first.cast("int")), lambda x: x["df"] > 1)["s"]
+    rare = ordered.select("id", "n", "group", prefix.alias("prefix")).select("*", F.posexplode("prefix").alias("at", "s"))
+    other = rare.select("s", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "group", "prefix", "at")])
     alike = 100 * F.least("n", "b_n") >= percent * F.greatest("n", "b_n")
-    return a.join(b, "s").where((F.col("id") < F.col("b")) & (F.col("group") != F.col("b_group")) & alike).select(F.col("id").alias("a"), "b").distinct()
+    # A pair counts where its first shared shingle stands, not once for each that it shares.
+    met = F.arrays_overlap(F.slice("prefix", F.lit(1), F.col("at")), F.slice("b_prefix", F.lit(1), F.col("b_at")))
+    pairs = rare.join(other, "s").where((F.col("id") < F.col("b_id")) & (F.col("group") != F.col("b_group")) & alike & ~met)
+    return pairs.select(F.col("id").alias("a"), F.col("b_id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
