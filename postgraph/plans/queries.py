@@ -22,7 +22,7 @@ from postgraph.operators import text as X
 from postgraph.plans import feature_jobs as FJ
 from postgraph.plans import graph_jobs as GJ
 from postgraph.sources import lines as L
-from postgraph.sources.tables import Tables
+from postgraph.sources.tables import Tables, table_path
 
 
 # ---------------------------------------------------------------- building blocks
@@ -600,7 +600,7 @@ def author_topic_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def _archive_stream(spark: SparkSession, base_dir: str):
     from postgraph.streaming import jobs as S
 
-    return S.archive_stream(spark, base_dir, glob="post_lines.parquet")
+    return S.archive_stream(spark, table_path(base_dir, "post_lines"))
 
 
 def stream_parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
