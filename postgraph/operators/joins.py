@@ -31,6 +31,9 @@ def encode_edges(edges: DataFrame, dictionary: DataFrame, on_missing: str = "err
     out = out.join(_ids(dictionary, WORD, "word", "dst", hint), "word", how)
     if on_missing == "error":
         out = out.where(fail_when(F.col("src").isNull() | F.col("dst").isNull(), "edge endpoint missing from the dictionary"))
+        # Ids made by a generator: later filters on them can't reach below the check, where
+        # they would drop the unknown names before it sees them.
+        return out.select(*edges.columns, F.inline(F.array(F.struct("src", "dst"))))
     return out.select(*edges.columns, "src", "dst")
 
 
