@@ -57,4 +57,6 @@ def pagerank(
         scores = new.select("x", "dangling", "s")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"rank did not converge in {max_rounds} rounds")
     return scores.select(F.col("x").alias("vertex"), F.col("s").alias("score"))

@@ -31,9 +31,9 @@ def get_session(master: str | None = None, app_name: str = "postgraph", conf: di
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session has none (a local
-    run or a test) is a fresh private folder created and registered, so that
-    intermediate tables and streaming checkpoints have somewhere to go.
+    It is read from ``spark.checkpoint.dir``.  Only a local session without one gets a fresh
+    private folder; on a cluster the setting is required, because executors would not see
+    each other's files in a folder of one machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     context = None
@@ -43,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     except Exception:
         context = None  # a remote session has no local SparkContext
     if not path:
+        if not spark.conf.get("spark.master", "").split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="postgraph-")
         spark.conf.set("spark.checkpoint.dir", path)
     if context is not None:
