@@ -4,8 +4,6 @@ import collections
 import os
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.utils import CapturedException
 
 from postgraph.plans import graph_jobs as GJ
 from postgraph.plans import queries as Q
@@ -51,9 +49,9 @@ def test_list_dictionary_and_encoding(spark, small_dir):
     assert got == {**{("word", n): i for n, i in word_id.items()}, **{("author", n): i for n, i in author_id.items()}}
     rows = model.saved_edge_rows(tables.rows(small_dir, "saved_edges", "line_id, line"))
     kept = [r for r in rows if r[3] != 0]
-    if all(a in author_id and wd in word_id for _, a, wd, _ in kept):
-        enc = {tuple(r) for r in Q.encode_saved_graph(spark, small_dir).collect()}
-        assert enc == {(lid, author_id[a], word_id[wd], n) for lid, a, wd, n in kept}
+    assert all(a in author_id and wd in word_id for _, a, wd, _ in kept)
+    enc = {tuple(r) for r in Q.encode_saved_graph(spark, small_dir).collect()}
+    assert enc == {(lid, author_id[a], word_id[wd], n) for lid, a, wd, n in kept}
 
 
 def test_translate_pairs_repeat_for_repeated_names(spark, odd_dir):
@@ -95,7 +93,7 @@ def test_validate_saved_graph_lists_problems(spark, odd_dir):
 def test_bad_weight_fails_the_job(spark):
     lines = spark.createDataFrame([(0, "@a\tabc\t2"), (1, "@a\tabc\t 3")], "line_id long, line string")
     stop = spark.createDataFrame([("the",)], "word string")
-    with pytest.raises((PySparkException, CapturedException, Exception)):
+    with pytest.raises(Exception, match="weight"):
         GJ.refilter_graph(lines, stop).collect()
 
 
@@ -138,4 +136,4 @@ def test_edge_table_upsert_skips_applied_archives(spark, small_dir):
     got = {(r.author, r.word): r.weight for r in A.read_versioned(spark, table).collect()}
     want = {(r.author, r.word): r.weight for r in A.upsert_edges(old, Q.author_word_edges(spark, small_dir)).collect()}
     assert got == want
-    assert A.applied_batches(spark, table) == set(archives)
+    assert set(A.applied_lines(spark, table)) == set(archives)
