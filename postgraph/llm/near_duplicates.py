@@ -9,13 +9,18 @@ Within a bucket every text is compared with one hub, the text with most bucket m
 gives a star of pairs instead of all pairs.  Links away from the hub remain to be found, between
 texts that the stars left in different groups.  In a small bucket each such text is compared with
 the other groups.  A crowded bucket comes from passages that many texts share, so its texts are
-joined by their rarest shingles instead: two similar texts share one of them.
+joined by their rarest shingles instead: two similar texts share one of them.  Many versions of
+one text that are just too different still meet there, so each text carries a small bitmap
+of its shingles.  Two bitmaps differ in no more bits than the sets differ in shingles, which
+rules out nearly all such pairs inside the join, and never a link.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,9 @@ BINS, BAND = 128, 4
 #: Texts in a bucket from which on it counts as crowded.
 CROWD = 32
 
+#: 64-bit words in the bitmap of a shingle set.
+BITMAP_WORDS = 16
+
 _EDGES = (np.arange(BINS, dtype=np.uint64) << np.uint64(57))
 _BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 _SALTS = mix(np.arange(1, BINS // BAND + 1, dtype=np.uint64))
@@ -57,6 +65,13 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each remainder of the digests, set where an odd number of shingles has it."""
+    size = 64 * BITMAP_WORDS
+    odd = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketch(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +98,11 @@ def _sets(size: int):
                 sets = list(shingle_sets(texts[a:b], size))
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(a, b - a), pa.array(digests, pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["id", "digest", "shingles"],
+                    [
+                        batch.column("id").slice(a, b - a), pa.array(digests, pa.binary()),
+                        *(pa.array(x, pa.list_(pa.int64())) for x in ([s.view(np.int64) for s in sets], [parity_bitmap(s) for s in sets])),
+                    ],
+                    ["id", "digest", "shingles", "bits"],
                 )
 
     return run
@@ -109,12 +127,14 @@ def _by_rare_shingles(sets: DataFrame, groups: DataFrame, percent: int) -> DataF
     ordered = shingles.join(counts, "s").groupBy("id", "n", "group").agg(F.array_sort(F.collect_list(F.struct("df", "s"))).alias("by_df"))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1
     prefix = F.filter(F.slice("by_df", F.lit(1), first.cast("int")), lambda x: x["df"] > 1)["s"]
-    rare = ordered.select("id", "n", "group", prefix.alias("prefix")).select("*", F.posexplode("prefix").alias("at", "s"))
-    other = rare.select("s", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "group", "prefix", "at")])
+    rare = ordered.select("id", "n", "group", prefix.alias("prefix")).join(sets.select("id", "bits"), "id").select("*", F.posexplode("prefix").alias("at", "s"))
+    other = rare.select("s", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "group", "prefix", "at", "bits")])
     alike = 100 * F.least("n", "b_n") >= percent * F.greatest("n", "b_n")
+    differ = reduce(add, [F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("b_bits", F.lit(k)))) for k in range(BITMAP_WORDS)])
+    close = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("b_n"))
     # A pair counts where its first shared shingle stands, not once for each that it shares.
     met = F.arrays_overlap(F.slice("prefix", F.lit(1), F.col("at")), F.slice("b_prefix", F.lit(1), F.col("b_at")))
-    pairs = rare.join(other, "s").where((F.col("id") < F.col("b_id")) & (F.col("group") != F.col("b_group")) & alike & ~met)
+    pairs = rare.join(other, "s").where((F.col("id") < F.col("b_id")) & (F.col("group") != F.col("b_group")) & alike & close & ~met)
     return pairs.select(F.col("id").alias("a"), F.col("b_id").alias("b"))
 
 
@@ -140,7 +160,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Sets of texts with a bucket mate only.  The digest tells texts apart that share an id.
     chosen = classes.select("id", "digest").join(mates.select("id"), "id")
     texts = rows.join(mates.select("id"), "id")
-    sets = texts.mapInArrow(_sets(shingle_words), f"id {dict(rows.dtypes)['id']}, digest binary, shingles array<bigint>")
+    sets = texts.mapInArrow(_sets(shingle_words), f"id {dict(rows.dtypes)['id']}, digest binary, shingles array<bigint>, bits array<bigint>")
     sets = materialize(sets.join(chosen, ["id", "digest"], "left_semi").dropDuplicates(["id"]), "near-sets")
 
     alike = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)

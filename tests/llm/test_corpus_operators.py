@@ -124,3 +124,13 @@ def test_held_out_accuracy_of_both_classifiers(spark, data_root):
     odd = spark.createDataFrame([(1, None), (2, "123 !"), (3, "ß")], "doc_id long, text string")
     assert [x.lang_pred for x in predict_languages(odd, fit_languages(docs)).orderBy("doc_id").collect()][:2] == ["und", "und"]
     assert score_quality(odd, None).where("score = 0.5").count() == 3
+
+
+def test_bitmaps_never_differ_more_than_the_sets():
+    r = np.random.default_rng(3)
+    for size in (0, 1, 40, 5000):
+        a = np.unique(r.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[size // 4:], r.integers(0, 1 << 63, 9, dtype=np.uint64)]))
+        bits = (N.parity_bitmap(a) ^ N.parity_bitmap(b)).view(np.uint8)
+        assert np.unpackbits(bits).sum() <= len(np.setxor1d(a, b))
+        assert not (N.parity_bitmap(a) ^ N.parity_bitmap(a.copy())).any()
