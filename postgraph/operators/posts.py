@@ -52,16 +52,18 @@ def readable(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_CORRUPT].isNull()
 
 
-def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id", keep: tuple = ()) -> DataFrame:
+def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id", keep: tuple = (), fields: tuple = ()) -> DataFrame:
     """One row per line: ``line_id, author, text, reason``.
 
     ``reason`` is ``unparsable`` for a line that is not one JSON object, else
     ``no_author`` when ``user.screen_name`` is missing or null, else ``no_text`` when
     ``text`` is missing or null, else NULL.  ``author`` and ``text`` are filled whenever
     the line is readable and the value exists.  Columns named in ``keep`` are carried
-    through unchanged.
+    through unchanged.  ``fields`` names further top-level fields to read in the same pass,
+    each as text like ``text``.
     """
-    post = F.from_json(F.col(raw_col), POST_SCHEMA, JSON_OPTIONS)
+    schema = T.StructType([*(T.StructField(f, T.StringType()) for f in fields), *POST_SCHEMA.fields])
+    post = F.from_json(F.col(raw_col), schema, JSON_OPTIONS)
     carried = [c for c in keep if c != raw_col]
     parsed = with_once(lines.select(F.col(key_col).alias("line_id"), *carried, raw_col), post, "p")
     parsed = with_once(parsed, F.from_json(F.col("p.user"), USER_SCHEMA, JSON_OPTIONS), "_user")
@@ -74,13 +76,14 @@ def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id"
         author_handle(name).alias("author"),
         text.alias("text"),
         ok.alias("_ok"),
+        *[F.when(ok, F.col("p")[f]).alias(f) for f in fields],
     )
     reason = (
         F.when(~F.col("_ok"), F.lit(REASON_UNPARSABLE))
         .when(F.col("author").isNull(), F.lit(REASON_NO_AUTHOR))
         .when(F.col("text").isNull(), F.lit(REASON_NO_TEXT))
     )
-    return out.select("line_id", *keep, "author", "text", reason.alias("reason"))
+    return out.select("line_id", *keep, "author", "text", reason.alias("reason"), *fields)
 
 
 def graph_posts(posts: DataFrame) -> DataFrame:

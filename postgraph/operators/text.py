@@ -96,8 +96,9 @@ def content_terms(
     tags: Iterable[str] = CONTENT_TAGS,
     default_tag: str = DEFAULT_TAG,
     keep=None,
+    carry: tuple = (),
 ) -> DataFrame:
-    """Content terms of each post: ``line_id, pos, author, term``.
+    """Content terms of each post: ``line_id, pos, author, term`` and the post's columns in ``carry``.
 
     A token is kept when its tag is in ``tags``, its lower-cased form is 3 or more ASCII
     letters and that form is not a stop word.  ``keep`` may replace the letters test with
@@ -106,16 +107,16 @@ def content_terms(
     The letters test runs before the joins, so only candidate words reach them.
     """
     tokens = posts.select(
-        "line_id", "author", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(RX_TOKEN), 0)).alias("pos", "token")
+        "line_id", "author", *carry, F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(RX_TOKEN), 0)).alias("pos", "token")
     )
-    terms = tokens.select("line_id", "pos", "author", F.lower(F.col("token")).alias("term"))
+    terms = tokens.select("line_id", "pos", "author", *carry, F.lower(F.col("token")).alias("term"))
     if keep is None:
         terms = terms.where(is_term(F.col("term")))
     else:
         terms = keep(terms)
     terms = _keep_by_tag(terms, lexicon, tags, default_tag)
     terms = drop_stopwords(terms, stopwords)
-    return terms.select("line_id", "pos", "author", "term")
+    return terms.select("line_id", "pos", "author", "term", *carry)
 
 
 def bag_of_words(terms: DataFrame) -> DataFrame:

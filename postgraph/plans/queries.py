@@ -66,15 +66,19 @@ def _topic_authors(t: Tables) -> DataFrame:
     return named.select("line_id", "author", "topics")
 
 
+def _dated_posts(t: Tables) -> DataFrame:
+    """Posts with their UTC creation time ``created``; rows without a parsable time are left out.
+
+    A creation time that is not a JSON string never has the form of a time, so reading the
+    field as text in the same pass as the post is exact.
+    """
+    posts = P.parse_posts(t.post_lines.select("line_id", "raw"), fields=("created_at",))
+    return with_once(posts, parse_created_at(F.col("created_at")), "created").where(F.col("created").isNotNull())
+
+
 def _created(t: Tables) -> DataFrame:
-    """Counted posts with their UTC creation time (rows without a parsable time are left out)."""
-    created = F.from_json(F.col("raw"), "created_at variant, _corrupt_record string", P.JSON_OPTIONS)
-    times = with_once(t.post_lines.select("line_id", "fetched_at", "raw"), created, "_c").select(
-        "line_id", "fetched_at",
-        F.when(P.readable(F.col("_c")), parse_created_at(JF.typed_value(F.col("_c.created_at"), "$", "string"))).alias("created"),
-    )
-    counted = P.counted_posts(_posts(t)).select("line_id", "author")
-    return counted.join(times, "line_id").where(F.col("created").isNotNull())
+    """Counted posts that have a creation time."""
+    return P.counted_posts(_dated_posts(t)).select("line_id", "author", "created")
 
 
 # ---------------------------------------------------------------- archive reading
@@ -344,21 +348,19 @@ def translate_edge_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_saved_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every saved edge line that re-filtering or encoding would reject, drop or fail on."""
     t = Tables(spark, base_dir)
-    parsed = _saved_edges(t).join(t.saved_edges.select("line_id", "line"), "line_id")
+    parsed = L.parse_edge_lines(t.saved_edges, keep=("line",))
+    rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", F.lit("fields").alias("problem"), "line")
     authors = t.author_list.select(F.col("name").alias("author"), F.lit(True).alias("_a")).distinct()
     words = t.word_list.select(F.col("name").alias("word"), F.lit(True).alias("_w")).distinct()
-    flagged = parsed.join(authors, "author", "left").join(words, "word", "left")
-    three = F.col("reason").isNull()
-    listed_check = three & (F.col("weight") != 0)
+    flagged = parsed.where(F.col("reason").isNull()).join(authors, "author", "left").join(words, "word", "left")
     problems = F.array(
-        F.when(~three, F.lit("fields")),
-        F.when(three & (F.col("weight") == 0), F.lit("zero_weight")),
-        F.when(three & (F.col("weight") < 0), F.lit("negative_weight")),
-        F.when(listed_check & F.col("_a").isNull(), F.lit("unlisted_author")),
-        F.when(listed_check & F.col("_w").isNull(), F.lit("unlisted_word")),
+        F.when(F.col("weight") == 0, F.lit("zero_weight")),
+        F.when(F.col("weight") < 0, F.lit("negative_weight")),
+        F.when((F.col("weight") != 0) & F.col("_a").isNull(), F.lit("unlisted_author")),
+        F.when((F.col("weight") != 0) & F.col("_w").isNull(), F.lit("unlisted_word")),
     )
     out = flagged.select("line_id", "line", F.explode(F.array_compact(problems)).alias("problem"))
-    return out.select("line_id", "problem", "line")
+    return rejected.unionByName(out)
 
 
 def filter_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -666,3 +668,50 @@ def archive_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("_no_text").cast("bigint").alias("n_no_text"),
         F.count("author").alias("n_authors"),
     )
+
+
+def author_word_edges_by_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edge weights per archive file, so one delivery can be added to a saved graph or backed out."""
+    t = Tables(spark, base_dir)
+    posts = P.parse_posts(t.post_lines.select("line_id", "archive", "raw"), keep=("archive",))
+    terms = X.content_terms(P.graph_posts(posts), t.lexicon, t.stop_words, carry=("archive",))
+    return terms.groupBy("archive", "author", F.col("term").alias("word")).agg(F.count(F.lit(1)).alias("weight"))
+
+
+def saved_model_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive file, how many content terms the saved author and word lists still cover.
+
+    Falling coverage says when to fit the topic model anew.
+    """
+    t = Tables(spark, base_dir)
+    listed = lambda names, col, flag: names.select(F.col("name").alias(col), F.lit(True).alias(flag)).distinct()
+    edges = author_word_edges_by_archive(spark, base_dir)
+    edges = edges.join(listed(t.author_list, "author", "_a"), "author", "left").join(listed(t.word_list, "word", "_w"), "word", "left")
+    per_archive = edges.groupBy("archive").agg(
+        F.sum("weight").alias("n_terms"),
+        F.sum(F.when(F.col("_a") & F.col("_w"), F.col("weight"))).alias("n_covered"),
+        F.count_distinct(F.when(F.col("_w").isNull(), F.col("word"))).alias("n_new_words"),
+        F.count_distinct(F.when(F.col("_a").isNull(), F.col("author"))).alias("n_new_authors"),
+    )
+    counts = ["n_terms", "n_covered", "n_new_words", "n_new_authors"]
+    out = t.post_lines.select("archive").distinct().join(per_archive, "archive", "left")
+    out = out.select("archive", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return out.withColumn("coverage", F.try_divide(F.col("n_covered").cast("double"), F.col("n_terms")))
+
+
+def trending_words(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` content words of each day whose use grew most against the seven days before.
+
+    Growth is ``7 * (n + 1) / (n_before + 7)``.  Days without a full week before them are left out.
+    """
+    t = Tables(spark, base_dir)
+    posts = P.graph_posts(_dated_posts(t)).withColumn("day", utc_date(F.col("created")))
+    terms = X.content_terms(posts, t.lexicon, t.stop_words, carry=("day",))
+    daily = terms.groupBy("day", F.col("term").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    week = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    grown = daily.withColumn("n_before", F.coalesce(F.sum("n").over(week), F.lit(0)).cast("bigint"))
+    grown = grown.withColumn("growth", 7.0 * (F.col("n") + 1) / (F.col("n_before") + 7))
+    first_day = daily.agg(F.min("day")).scalar()
+    best = Window.partitionBy("day").orderBy(F.desc("growth"), F.asc("word"))
+    ranked = grown.where(F.col("day") >= F.date_add(first_day, 7)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("day", F.col("rank").cast("int").alias("rank"), "word", "n", "n_before", "growth")

@@ -45,17 +45,19 @@ def _fields(line_col: str = "line"):
     return F.split(strip_trailing_tabs(F.col(line_col)), "\t", -1)
 
 
-def parse_edge_lines(lines: DataFrame, line_col: str = "line", key_col: str = "line_id") -> DataFrame:
+def parse_edge_lines(lines: DataFrame, line_col: str = "line", key_col: str = "line_id", keep: tuple = ()) -> DataFrame:
     """Saved edge lines ``author⇥word⇥weight`` into ``line_id, author, word, weight, reason``.
 
     Trailing tabs are removed before splitting.  A line without exactly three fields gets
     reason ``fields`` and NULL values; a third field that is not an integer fails the job.
+    Columns named in ``keep`` are carried through unchanged.
     """
-    f = lines.select(F.col(key_col).alias("line_id"), _fields(line_col).alias("_f"))
+    f = lines.select(F.col(key_col).alias("line_id"), *keep, _fields(line_col).alias("_f"))
     ok = F.size("_f") == 3
     weight_text = F.when(ok, F.col("_f")[2])
     out = f.select(
         "line_id",
+        *keep,
         F.when(ok, F.col("_f")[0]).alias("author"),
         F.when(ok, F.col("_f")[1]).alias("word"),
         weight_text.alias("_wt"),
