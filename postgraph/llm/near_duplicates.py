@@ -8,11 +8,14 @@ only one text of a class takes part, so copies never multiply.
 Within a bucket every text is compared with one hub, the text with most bucket mates, which
 gives a star of pairs instead of all pairs.  Links away from the hub remain to be found, between
 texts that the stars left in different groups.  In a small bucket each such text is compared with
-the other groups.  A crowded bucket comes from passages that many texts share, so its texts are
-joined by their rarest shingles instead: two similar texts share one of them.  Many versions of
-one text that are just too different still meet there, so each text carries a small bitmap
-of its shingles.  Two bitmaps differ in no more bits than the sets differ in shingles, which
-rules out nearly all such pairs inside the join, and never a link.
+the other groups.  A crowded bucket comes from passages that many texts share or from a text with
+many versions.  Its texts are first compared with a spread of members of the bucket's largest group,
+as a version too far from the hub is often close to others.  What is still apart is joined by its
+rarest shingles: two similar texts share one of them.
+
+Many versions of one text that are just too different still meet in both steps, so each text carries
+a small bitmap of its shingles.  Two bitmaps differ in no more bits than the sets differ in shingles,
+which rules out nearly all such pairs inside the joins, and never a link.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgraph.llm.text_arrays import mix, shingle_sets, slices, text_bytes
@@ -38,6 +41,9 @@ BINS, BAND = 128, 4
 #: Texts in a bucket from which on it counts as crowded.
 CROWD = 32
 
+#: Members of a large group that stand for it when texts outside look for a link to it.
+DELEGATES = 64
+
 #: 64-bit words in the bitmap of a shingle set.
 BITMAP_WORDS = 16
 
@@ -109,11 +115,34 @@ def _sets(size: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
+    """The rows of ``pairs`` whose texts ``a`` and ``b`` have full sets that are similar enough."""
     of = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * common >= percent * union).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * common >= percent * union).select(*pairs.columns)
+
+
+def _bits_apart(bits: str, other: str) -> Column:
+    """The number of bits in which two bitmaps differ."""
+    return reduce(add, [F.bit_count(F.get(bits, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k)))) for k in range(BITMAP_WORDS)])
+
+
+def _with_delegates(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``a, b, a_group, b_group`` of texts in crowded buckets (``key, id, n, group``).
+
+    Each text outside the largest group of one of its buckets meets the nearest delegate of that group.
+    """
+    sizes = crowded.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "group")).alias("top")).where("top.size > 1").select("key", F.col("top.group").alias("b_group"))
+    outside = crowded.join(largest, "key").where(F.col("group") != F.col("b_group")).select("id", "n", F.col("group").alias("a_group"), "b_group").distinct()
+    seat = F.pmod(F.xxhash64("id"), F.lit(DELEGATES))
+    delegates = crowded.groupBy("group", seat.alias("seat")).agg(F.min(F.struct("id", "n")).alias("b"))
+    delegates = delegates.join(outside.select(F.col("b_group").alias("group")).distinct(), "group").select(F.col("group").alias("b_group"), "b.*")
+    delegates = delegates.join(sets.select("id", "bits"), "id").select("b_group", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "bits")])
+    apart = _bits_apart("bits", "b_bits")
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("b_n"))
+    met = outside.join(sets.select("id", "bits"), "id").join(delegates, "b_group").where(close)
+    return met.groupBy(F.col("id").alias("a"), "a_group", "b_group").agg(F.min(F.struct(apart.alias("apart"), "b_id"))["b_id"].alias("b"))
 
 
 def _by_rare_shingles(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -130,8 +159,7 @@ def _by_rare_shingles(sets: DataFrame, groups: DataFrame, percent: int) -> DataF
     rare = ordered.select("id", "n", "group", prefix.alias("prefix")).join(sets.select("id", "bits"), "id").select("*", F.posexplode("prefix").alias("at", "s"))
     other = rare.select("s", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "group", "prefix", "at", "bits")])
     alike = 100 * F.least("n", "b_n") >= percent * F.greatest("n", "b_n")
-    differ = reduce(add, [F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("b_bits", F.lit(k)))) for k in range(BITMAP_WORDS)])
-    close = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("b_n"))
+    close = (100 + percent) * _bits_apart("bits", "b_bits") <= (100 - percent) * (F.col("n") + F.col("b_n"))
     # A pair counts where its first shared shingle stands, not once for each that it shares.
     met = F.arrays_overlap(F.slice("prefix", F.lit(1), F.col("at")), F.slice("b_prefix", F.lit(1), F.col("b_at")))
     pairs = rare.join(other, "s").where((F.col("id") < F.col("b_id")) & (F.col("group") != F.col("b_group")) & alike & close & ~met)
@@ -177,7 +205,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     apart = small.where(apart).select("key", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("group").alias("a_group"))
     rest = apart.join(small.where(F.col("id") != F.col("hub")), "key").where((F.col("group") != F.col("a_group")) & alike(F.col("n"), F.col("a_n")))
     rest = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    crowded = materialize(grouped.where(F.col("m") > CROWD).select("id", "n", "group").distinct(), "near-crowded")
+    crowded = grouped.where(F.col("m") > CROWD)
+    found = materialize(_confirmed(_with_delegates(crowded, sets, percent), sets, percent), "near-delegates")
+    links = links.unionByName(found.select("a", "b"))
+    joined = component_labels(found, "a_group", "b_group").select(F.col("v").alias("group"), "label")
+    crowded = crowded.select("id", "n", "group").distinct().join(joined, "group", "left").select("id", "n", F.coalesce("label", "group").alias("group"))
+    crowded = materialize(crowded, "near-crowded")
     rest = rest.unionByName(_by_rare_shingles(sets, crowded, percent)).distinct()
     links = links.unionByName(_confirmed(rest, sets, percent))
 
