@@ -1,6 +1,10 @@
 """Command-line entry for the path-to-path jobs.
 
     python -m postgraph.cli build-graph --archive posts/ --lexicon lexicon.parquet --out graph/
+    python -m postgraph.cli parse-posts --archive posts/ --out typed/
+    python -m postgraph.cli encode-archive --archive posts/ --users graph/vidmap/users --words graph/vidmap/words --out daily/
+    python -m postgraph.cli merge-edges --edges edges/ --out merged/
+    python -m postgraph.cli fit-topics --edges graph/normalizedEdges --out lda/userfeature
     python -m postgraph.cli refilter-graph --edges graph/edges --stopwords stop.txt --out clean/
     python -m postgraph.cli encode-saved-graph --edges clean/new_edges --users clean/vidmap/users \\
         --words clean/vidmap/words --out encoded/
@@ -22,6 +26,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from postgraph.operators import posts as P
 from postgraph.operators import text as X
 from postgraph.plans import feature_jobs as FJ
 from postgraph.plans import graph_jobs as GJ
@@ -48,6 +53,15 @@ def main(argv=None) -> dict:
     b.add_argument("--out", required=True, help="output folder")
     b.add_argument("--literal-tags", action="store_true", help="keep only tokens tagged exactly n, v or ^")
     b.add_argument("--shuffle-joins", action="store_true", help="turn names into ids by shuffle joins (for very large vocabularies)")
+    p = sub.add_parser("parse-posts", help="archive -> typed posts and rejected lines")
+    n = sub.add_parser("encode-archive", help="archive -> edges in the id space of saved vertex lists")
+    m = sub.add_parser("merge-edges", help="sum repeated edges of saved edge files")
+    t = sub.add_parser("fit-topics", help="encoded edges -> one topic vector per author id")
+    for parser, names in ((p, ["--archive"]), (n, ["--archive", "--users", "--words"]), (m, ["--edges"]), (t, ["--edges"])):
+        for name in (*names, "--out"):
+            parser.add_argument(name, required=True)
+    n.add_argument("--lexicon", help="Parquet table or tab-separated file of word, tag (default: empty, every word is a noun)")
+    n.add_argument("--stopwords", help="stop-list file, one entry per line (default: Spark stop lists plus twitter)")
     r = sub.add_parser("refilter-graph", help="re-filter saved edges and rebuild vertex lists")
     r.add_argument("--edges", required=True, help="saved author-word-weight edge lines")
     r.add_argument("--stopwords", help="stop-list file, one entry per line (default: Spark stop lists plus twitter)")
@@ -78,6 +92,18 @@ def main(argv=None) -> dict:
         tags = X.LITERAL_TAGS if args.literal_tags else X.CONTENT_TAGS
         result = GJ.run_build_graph(L.read_archive(spark, args.archive), _lexicon(spark, args.lexicon), stop(), args.out,
                                     tags=tags, hint="merge" if args.shuffle_joins else None)
+    elif args.job == "parse-posts":
+        result = GJ.run_parse_posts(L.read_archive(spark, args.archive), args.out)
+    elif args.job == "encode-archive":
+        edges = GJ.author_word_edges(P.parse_posts(L.read_archive(spark, args.archive)), _lexicon(spark, args.lexicon), stop())
+        result = GJ.run_encode_with_lists(edges, L.read_vertex_list(spark, args.users), L.read_vertex_list(spark, args.words), args.out)
+    elif args.job == "merge-edges":
+        result = GJ.run_merge_saved_edges(L.read_lines(spark, args.edges), args.out)
+    elif args.job == "fit-topics":
+        edges = L.good_edges(L.parse_edge_lines(L.read_lines(spark, args.edges)))
+        ids = [F.col("author").cast("bigint").alias("src"), F.col("word").cast("bigint").alias("dst")]
+        FJ.run_author_topics(edges.select(*ids, "weight"), args.out)
+        result = {}
     elif args.job == "refilter-graph":
         result = GJ.run_refilter_graph(L.read_lines(spark, args.edges), stop(), args.out)
     elif args.job == "encode-saved-graph":

@@ -47,12 +47,21 @@ USER_SCHEMA = T.StructType([
 ])
 
 
+def object_text(raw: Column) -> Column:
+    """``raw`` when it ends as a JSON object does, else NULL.
+
+    The JSON reader stops at the end of the first object, so it would take a line with
+    other text behind the object for a good one.
+    """
+    return F.when(F.rtrim(raw, F.lit(" \t\r\n")).endswith("}"), raw)
+
+
 def readable(parsed: Column) -> Column:
     """True when a ``from_json`` result under a schema with a corrupt-record field is an object."""
     return parsed.isNotNull() & parsed[_CORRUPT].isNull()
 
 
-def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id", keep: tuple = (), fields: tuple = ()) -> DataFrame:
+def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id", keep: tuple = (), fields: tuple = (), typed: tuple = ()) -> DataFrame:
     """One row per line: ``line_id, author, text, reason``.
 
     ``reason`` is ``unparsable`` for a line that is not one JSON object, else
@@ -60,10 +69,11 @@ def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id"
     ``text`` is missing or null, else NULL.  ``author`` and ``text`` are filled whenever
     the line is readable and the value exists.  Columns named in ``keep`` are carried
     through unchanged.  ``fields`` names further top-level fields to read in the same pass,
-    each as text like ``text``.
+    each as text like ``text``; those in ``typed`` keep their JSON type, as VARIANT.
     """
-    schema = T.StructType([*(T.StructField(f, T.StringType()) for f in fields), *POST_SCHEMA.fields])
-    post = F.from_json(F.col(raw_col), schema, JSON_OPTIONS)
+    more = [*(T.StructField(f, T.StringType()) for f in fields), *(T.StructField(f, T.VariantType()) for f in typed)]
+    schema = T.StructType([*more, *POST_SCHEMA.fields])
+    post = F.from_json(object_text(F.col(raw_col)), schema, JSON_OPTIONS)
     carried = [c for c in keep if c != raw_col]
     parsed = with_once(lines.select(F.col(key_col).alias("line_id"), *carried, raw_col), post, "p")
     parsed = with_once(parsed, F.from_json(F.col("p.user"), USER_SCHEMA, JSON_OPTIONS), "_user")
@@ -76,14 +86,14 @@ def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id"
         author_handle(name).alias("author"),
         text.alias("text"),
         ok.alias("_ok"),
-        *[F.when(ok, F.col("p")[f]).alias(f) for f in fields],
+        *[F.when(ok, F.col("p")[f]).alias(f) for f in (*fields, *typed)],
     )
     reason = (
         F.when(~F.col("_ok"), F.lit(REASON_UNPARSABLE))
         .when(F.col("author").isNull(), F.lit(REASON_NO_AUTHOR))
         .when(F.col("text").isNull(), F.lit(REASON_NO_TEXT))
     )
-    return out.select("line_id", *keep, "author", "text", reason.alias("reason"), *fields)
+    return out.select("line_id", *keep, "author", "text", reason.alias("reason"), *fields, *typed)
 
 
 def graph_posts(posts: DataFrame) -> DataFrame:
@@ -97,8 +107,8 @@ def counted_posts(posts: DataFrame) -> DataFrame:
 
 
 def rejects(posts: DataFrame) -> DataFrame:
-    """The quarantine: lines set aside by some job, with their reason."""
-    return posts.where(F.col("reason").isNotNull()).select("line_id", "reason")
+    """The quarantine: lines set aside by some job, with their reason and, where ``posts`` has it, the raw line."""
+    return posts.where(F.col("reason").isNotNull()).select("line_id", "reason", *[c for c in posts.columns if c == "raw"])
 
 
 def reject_summary(posts: DataFrame) -> DataFrame:

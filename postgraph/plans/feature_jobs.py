@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postgraph.operators import joins as J
 from postgraph.operators import posts as P
+from postgraph.operators.topics import fit_author_topics
 from postgraph.sinks import text as K
 from postgraph.sources import lines as L
 
@@ -103,3 +104,11 @@ def run_account_features_from_lines(spark, feature_path: str, account_path: str,
     line = F.concat_ws("\t", F.col("account_id"), F.lit(""), F.col("tail"))
     out.select(line.alias("value")).write.mode(mode).text(out_path)
     return {"read": read.get["n"], "written": written.get["n"]}
+
+
+def run_author_topics(encoded: DataFrame, out_path: str, mode: str = "errorifexists", **model) -> None:
+    """Fit a topic model on encoded edges (``src, dst, weight``) and write one ``id⇥t0⇥t1…`` line per author id.
+
+    ``model`` goes to :func:`postgraph.operators.topics.fit_author_topics`.
+    """
+    K.write_topic_rows(fit_author_topics(encoded, **model), out_path, mode)

@@ -58,11 +58,11 @@ def run_build_graph(
 ) -> dict:
     """Archive lines (``line_id, raw``) to the graph files under ``out_dir``.
 
-    Writes ``rejects`` (Parquet: line_id, reason), ``edges`` (author⇥word⇥weight),
+    Writes ``rejects`` (Parquet: line_id, reason, raw), ``edges`` (author⇥word⇥weight),
     ``vidmap/users`` and ``vidmap/words`` (names in id order) and ``normalizedEdges``
     (src⇥dst⇥weight).  Returns the graph statistics.
     """
-    posts = P.parse_posts(lines)
+    posts = P.parse_posts(lines, keep=("raw",))
     P.rejects(posts).write.mode(mode).parquet(os.path.join(out_dir, "rejects"))
     edges = materialize(author_word_edges(posts, lexicon, stopwords, tags))
     K.write_edges(edges, os.path.join(out_dir, "edges"), mode)
@@ -74,6 +74,24 @@ def run_build_graph(
     return G.graph_stats(edges).first().asDict()
 
 
+def run_parse_posts(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict:
+    """Write archive lines (``line_id, raw``) as one typed table and return how many were accepted and rejected.
+
+    The Parquet table has the partition column ``status``.  ``accepted`` holds the posts
+    (``line_id, author, text``), ``rejected`` also the ``reason`` and the ``raw`` line.  Both
+    are written in one pass over the archive.
+    """
+    bad = F.col("reason").isNotNull()
+    posts = P.parse_posts(lines, keep=("raw",)).select(
+        "line_id", "author", "text", "reason", F.when(bad, F.col("raw")).alias("raw"),
+        F.when(bad, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
+    )
+    seen = Observation("posts")
+    counted = posts.observe(seen, F.count_if(~bad).alias("accepted"), F.count_if(bad).alias("rejected"))
+    counted.write.mode(mode).partitionBy("status").parquet(out_dir)
+    return seen.get
+
+
 def refilter_graph(edge_lines: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Kept lines of a saved edge file under the current term filter: ``line_id, author, word, weight``."""
     return G.filter_edges(L.good_edges(L.parse_edge_lines(edge_lines)), stopwords).select("line_id", "author", "word", "weight")
@@ -111,6 +129,29 @@ def run_encode_saved_graph(edge_lines: DataFrame, authors: DataFrame, words: Dat
     return {"n_authors": authors.count(), "n_words": words.count()}
 
 
+def run_encode_with_lists(edges: DataFrame, authors: DataFrame, words: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict:
+    """Write ``edges`` (``author, word, weight``) in the id space of saved lists as ``normalizedEdges``.
+
+    Edges with an unlisted author or word are left out; returns how many were kept and dropped.
+    """
+    edges, kept = materialize(edges), Observation("kept")
+    encoded = J.encode_edges(edges, I.list_dictionary(authors, words), on_missing="drop").observe(kept, F.count(F.lit(1)).alias("n"))
+    K.write_encoded_edges(encoded, os.path.join(out_dir, "normalizedEdges"), mode)
+    return {"kept": kept.get["n"], "dropped": edges.count() - kept.get["n"]}
+
+
+def merge_saved_edges(edge_lines: DataFrame) -> DataFrame:
+    """One summed weight per author and word of saved edge lines; zero weights are left out."""
+    return G.sum_edges(G.drop_zero_edges(L.good_edges(L.parse_edge_lines(edge_lines))))
+
+
+def run_merge_saved_edges(edge_lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict:
+    """Write the merged edges as ``edges`` and return their number."""
+    merged = Observation("merged")
+    K.write_edges(merge_saved_edges(edge_lines).observe(merged, F.count(F.lit(1)).alias("n_edges")), os.path.join(out_dir, "edges"), mode)
+    return merged.get
+
+
 def filter_vocabulary(words: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Word-list rows that are terms and not stop words, repeats kept: ``pos, name``."""
     kept = words.where(F.coalesce(F.col("name").rlike(r"\A[a-z]{3,}\z"), F.lit(False)))

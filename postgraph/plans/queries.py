@@ -125,7 +125,7 @@ def duplicate_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per archive file: lines, dated lines, lines over an hour late and the largest delay."""
     t = Tables(spark, base_dir)
-    created = F.from_json(F.col("raw"), "created_at variant, _corrupt_record string", P.JSON_OPTIONS)
+    created = F.from_json(P.object_text(F.col("raw")), "created_at variant, _corrupt_record string", P.JSON_OPTIONS)
     rows = with_once(t.post_lines.select("archive", "fetched_at", "raw"), created, "_c").select(
         "archive", "fetched_at",
         F.when(P.readable(F.col("_c")), parse_created_at(JF.typed_value(F.col("_c.created_at"), "$", "string"))).alias("created"),
@@ -143,8 +143,8 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 def posts_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts and distinct authors per declared language (NULL is its own group)."""
     t = Tables(spark, base_dir)
-    langs = JF.extract_typed_fields(t.post_lines.select("line_id", "raw")).select("line_id", "lang")
-    posts = P.graph_posts(_posts(t)).select("line_id", "author").join(langs, "line_id")
+    posts = P.graph_posts(P.parse_posts(t.post_lines.select("line_id", "raw"), typed=("lang",)))
+    posts = posts.select("author", JF.typed_value(F.col("lang"), "$", "string").alias("lang"))
     return posts.groupBy("lang").agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("author").alias("n_authors"))
 
 
@@ -313,8 +313,7 @@ def load_saved_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_saved_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summed weight per author and word of the saved edge file."""
-    edges = G.drop_zero_edges(L.good_edges(_saved_edges(Tables(spark, base_dir))))
-    return G.sum_edges(edges)
+    return GJ.merge_saved_edges(Tables(spark, base_dir).saved_edges)
 
 
 def refilter_graph(spark: SparkSession, base_dir: str) -> DataFrame:

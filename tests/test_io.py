@@ -94,3 +94,40 @@ def test_feature_jobs_chain_through_files(spark, small_dir):
     features = FJ.author_features(L.parse_topic_lines(t.topic_rows), t.author_list, t.word_list, FJ.author_activity(P.parse_posts(t.post_lines)))
     report = FJ.run_account_features(features, t.account_ids, os.path.join(root, "accounts"))
     assert report["written"] == spark.read.text(os.path.join(root, "accounts")).count()
+
+
+def test_typed_posts_and_rejected_lines_are_written_in_one_table(spark):
+    # Made-up archive lines: a good post, one without text, and one with other text behind the object.
+    good = '{"user": {"screen_name": "ann"}, "text": "hello", "lang": "en"}'
+    rows = [(1, good + "\r"), (2, '{"user": {"screen_name": "bob"}}'), (3, good + " x"), (4, None)]
+    out = os.path.join(_fresh(), "typed")
+    counts = GJ.run_parse_posts(spark.createDataFrame(rows, "line_id long, raw string"), out)
+    assert counts == {"accepted": 1, "rejected": 3}
+    table = {r.line_id: (r.author, r.text, r.reason, r.raw, r.status) for r in spark.read.parquet(out).collect()}
+    assert table == {
+        1: ("@ann", "hello", None, None, "accepted"), 2: ("@bob", None, "no_text", rows[1][1], "rejected"),
+        3: (None, None, "unparsable", rows[2][1], "rejected"), 4: (None, None, "unparsable", None, "rejected"),
+    }
+
+
+def test_edges_are_written_in_the_id_space_of_saved_lists(spark):
+    edges = spark.createDataFrame([("@a", "one", 2), ("@a", "new", 1), ("@b", "two", 3)], "author string, word string, weight long")
+    names = lambda *x: spark.createDataFrame(list(enumerate(x)), "pos long, name string")
+    out = _fresh()
+    assert GJ.run_encode_with_lists(edges, names("@b", "@a"), names("one", "two"), out) == {"kept": 2, "dropped": 1}
+    assert sorted(r.value for r in spark.read.text(os.path.join(out, "normalizedEdges")).collect()) == ["2\t1\t3", "3\t0\t2"]
+
+
+def test_repeated_saved_edges_are_merged_into_one_line(spark):
+    lines = spark.createDataFrame(list(enumerate(["@a\tone\t2", "@a\tone\t3", "@b\tone\t0", "broken"])), "line_id long, line string")
+    out = _fresh()
+    assert GJ.run_merge_saved_edges(lines, out) == {"n_edges": 1}
+    assert [r.value for r in spark.read.text(os.path.join(out, "edges")).collect()] == ["@a\tone\t5"]
+
+
+def test_topic_rows_hold_each_authors_weight(spark):
+    rows = [(4 + a, 2 * (a % 2) + w, 10) for a in range(6) for w in range(2)]
+    out = os.path.join(_fresh(), "topics")
+    FJ.run_author_topics(spark.createDataFrame(rows, "src long, dst long, weight long"), out, k=2, max_iter=5)
+    found = {r.id: list(r.topics) for r in L.read_topic_vectors(spark, out).collect()}
+    assert set(found) == set(range(4, 10)) and all(len(v) == 2 and abs(sum(v) - 20) <= 1 for v in found.values())
