@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgraph.functions.columns import with_once
-from postgraph.llm.columns import SPACE_CHARS, let
+from postgraph.llm.columns import SPACE, SPACE_CHARS, let
 from postgraph.session import materialize
 
 #: Elements whose running exclusive-or is built in one go.
@@ -100,13 +100,13 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return rows.select(F.struct("doc", "pos").alias("at"), F.btrim("line", F.lit(SPACE_CHARS)).alias("line"))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 3, min_near_words: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 1, min_near_words: int = 10) -> DataFrame:
     """``doc, pos`` of every line that repeats an earlier one, exactly or up to one word.
 
-    The order is that of ``doc_id`` and then of the lines.  Lines under ``min_words`` words are
-    never repeats, and lines under ``min_near_words`` only exact ones.
+    The order is that of ``doc_id`` and then of the lines.  Blank lines and lines under
+    ``min_words`` words are never repeats, and lines under ``min_near_words`` only exact ones.
     """
-    lines = with_once(_lines(docs, doc_id, text), F.split("line", " "), "words").where(F.size("words") >= min_words)
+    lines = with_once(_lines(docs, doc_id, text).where("line != ''"), F.split("line", SPACE), "words").where(F.size("words") >= min_words)
     near = F.when(F.size("words") >= min_near_words, half_keys(F.col("words")))
     digests = materialize(lines.select("at", F.xxhash64("line").alias("h"), F.hash("line").alias("h2"), near.alias("halves")), "line-digests")
 
@@ -121,7 +121,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     source = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(wanted, F.col("doc") == F.col("wanted_doc"))
     chosen = with_once(source, F.split("text", "\n"), "all").select("doc", "all", F.explode(F.array_distinct("wanted")).alias("pos"))
     candidates = materialize(
-        chosen.select(F.struct("doc", "pos").alias("at"), F.split(F.btrim(F.get("all", F.col("pos")), F.lit(SPACE_CHARS)), " ").alias("words")), "line-candidates"
+        chosen.select(F.struct("doc", "pos").alias("at"), F.split(F.btrim(F.get("all", F.col("pos")), F.lit(SPACE_CHARS)), SPACE).alias("words")), "line-candidates"
     )
     variants = candidates.select("at", F.inline(variant_keys(F.col("words"))))
     key = ["v", "gap", "n"]
@@ -140,11 +140,11 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return exact.unionByName(near_repeats).select("at.doc", "at.pos")
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 3, min_near_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 1, min_near_words: int = 10) -> DataFrame:
     """``docs`` with repeated lines removed from ``text`` and their number in ``n_lines_removed``.
 
-    The earliest copy of a line stays.  Null texts stay null, and a text whose lines all
-    repeat earlier ones becomes empty.  Rows without an id pass through unchanged; rows that
+    The earliest copy of a line stays, and so do blank lines.  Null texts stay null, and a text
+    whose lines all repeat earlier ones becomes empty.  Rows without an id pass through unchanged; rows that
     share an id count as one document, so they lose the same lines.  Other columns are kept.
     """
     repeats = materialize(repeated_lines(docs, doc_id, text, min_words, min_near_words), "line-repeats")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_repeated_lines
 from postgraph.llm import near_duplicates as N
 from postgraph.llm import repeated_passages as R
 from postgraph.llm.language_id import fit_languages, predict_languages
@@ -41,6 +42,16 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_are_repeats_too(spark):
+    cells = "\t".join("abcdefghijkl")
+    text = f"Hello\n\nyou there\n今日は天気がいいので散歩に行きました\n{cells}"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"\n{cells.replace('c', 'x')}\nnew")], "doc_id long, text string")
+    found = {x.doc_id: (x.text, x.n_lines_removed) for x in drop_repeated_lines(docs).collect()}
+    assert found == {1: (text, 0), 2: ("", 4), 3: ("\nnew", 1)}
+    kept = remove_repeated_lines(spark, docs.withColumn("n_chars", F.length("text")), "")
+    assert [x.doc_id for x in kept.orderBy("doc_id").collect()] == [1, 3]
+
+
 @pytest.mark.parametrize("crowd", [2, 32])
 def test_near_duplicates_find_every_link(spark, monkeypatch, crowd):
     monkeypatch.setattr(N, "CROWD", crowd)
