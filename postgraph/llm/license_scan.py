@@ -24,17 +24,19 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-#: License families: label, keyword that must occur, name as a pattern over joined words, known versions.
+#: License families: label, a word that every match holds, name as a pattern over joined words, known versions.
 FAMILIES = [
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", ("1.0", "3.0")),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public licen[cs]e", ("2.0", "2.1", "3.0")),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[cs]e", ("2.0", "2.1", "3.0")),
+    ("lgpl", "library", r"(?:gnu )?library general public licen[cs]e", ("2.0", "2.1", "3.0")),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e", ("1.1", "1.2", "1.3")),
     ("gpl", "general", r"(?:gnu )?general public licen[cs]e", ("1.0", "2.0", "3.0")),
     ("gpl", "gpl", r"gnu gpl", ("1.0", "2.0", "3.0")),
     ("apache", "apache", r"apache (?:software )?licen[cs]e", ("1.0", "1.1", "2.0")),
     ("mit", "mit", r"mit licen[cs]e", ()),
     ("isc", "isc", r"isc licen[cs]e", ()),
-    ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|bsd 2 clause|2 clause bsd) licen[cs]e", ()),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd) licen[cs]e", ()),
+    ("bsd-2-clause", "freebsd", r"freebsd licen[cs]e", ()),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd) licen[cs]e", ()),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e", ()),
     ("mpl", "mozilla", r"mozilla public licen[cs]e", ("1.0", "1.1", "2.0")),
@@ -66,13 +68,13 @@ CREATIVE_COMMONS = [
     ("cc-by", r"by", r"attribution"),
 ]
 
-#: Statements that are no named license: label, keyword, pattern.
+#: Statements that are no named license: label, a word that every match holds, pattern.
 STATEMENTS = [
     ("proprietary", "reserved", r"all rights reserved"),
     ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
     ("public-domain", "domain", r"(?:released|dedicated|placed) (?:in|into|to) the public domain"),
     ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", r"permission to use copy modify and or distribute this software for any purpose"),
+    ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification"),
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d"),
 ]
@@ -82,23 +84,24 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: label, keyword, pattern, confidence.
 
     Each family and version gives three signatures: a grant that names it, its name with the
-    version, and its identifier tag; each family also gives its bare name.
+    version, and its identifier tag; each family also gives the same three without a version.
     """
     named = [(label, key, name, versions) for label, key, name, versions in FAMILIES]
     for label, short, full in CREATIVE_COMMONS:
         versions = ("1.0", "2.0", "2.5", "3.0", "4.0")
-        named += [(label, "cc", f"(?:cc|creative commons) {short}", versions), (label, "creative", f"creative commons {full}", versions)]
+        named += [(label, "cc", f"cc {short}", versions), (label, "creative", f"creative commons (?:{short}|{full})", versions)]
     grant = r"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?"
+    tag = lambda name: "spdx license identifier " + name.replace("-", " ").replace(".", " ")
     exact, plain = [], []
     for label, key, name, versions in named:
         for v in versions:
             number = v.replace(".0", "(?: 0)?").replace(".", " ")
             versioned = rf"{name}(?: international)? (?:version |v ?)?{number}"
             exact += [(f"{label}-{v}", key, grant + versioned, 1.0), (f"{label}-{v}", key, versioned, 0.9)]
-            tag = f"{label} {v}".replace("-", " ").replace(".", " ")
-            exact.append((f"{label}-{v}", "spdx", rf"spdx license identifier {tag}(?: only| or later)?", 1.0))
-        plain += [(label, key, grant + name, 0.8), (label, key, name, 0.6)]
-    return exact + plain + [(label, key, rx, 0.5) for label, key, rx in STATEMENTS]
+            exact.append((f"{label}-{v}", "spdx", tag(f"{label}-{v}") + "(?: only| or later)?", 1.0))
+        plain += [(label, key, grant + name, 0.8), (label, key, name, 0.6), (label, "spdx", tag(label), 1.0)]
+    # Families with several names give the same tags again.
+    return list(dict.fromkeys(exact + plain + [(label, key, rx, 0.5) for label, key, rx in STATEMENTS]))
 
 
 #: Every signature and base phrase holds one of these, or the word "cc" or "cc0".

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postgraph.llm.decontamination import benchmark_matches, edit_distance_within, without_benchmark
-from postgraph.llm.license_scan import BASE_PHRASES, scan_licenses
+from postgraph.llm.license_scan import BASE_PHRASES, scan_licenses, signature_rules
 from postgraph.llm.mixing import mix_to_targets
 from postgraph.llm.quality_rules import quality_rules
 from postgraph.llm.revisits import canonical_url, resolve_revisits
@@ -59,6 +59,35 @@ def test_license_phrases(spark):
     assert found[len(ODD) + 1].labels == ["gpl", "gpl-3.0"]
 
 
+def matching_texts(pattern):
+    """Texts that match a signature, one for each choice of its alternatives and optional parts."""
+    if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        choices = group[1].split("|") + [""] * bool(group[2])
+    elif group := re.search(r"(.)\?", pattern):
+        choices = [group[1], ""]
+    else:
+        return [pattern.replace("[cs]", "s").replace(r"\d", "1")]
+    return [x for c in choices for x in matching_texts(pattern[:group.start()] + c + pattern[group.end():])]
+
+
+def test_every_license_signature_holds_its_keyword():
+    for label, keyword, pattern, _ in signature_rules():
+        # The wording of a grant stands before the name and holds no keyword.
+        for text in matching_texts(re.sub(r"^\(\?:licen\[cs\]ed.*?under (\(\?:[^()]*\)\?)*", "", pattern)):
+            assert re.search(pattern, f"licensed under {text}") and f" {keyword} " in f" {text} ", (label, text)
+
+
+def test_license_names_in_all_their_forms(spark):
+    names = {
+        "GNU Library General Public License": "lgpl", "FreeBSD License": "bsd-2-clause", "Simplified BSD License": "bsd-2-clause",
+        "Creative Commons BY-SA 4.0": "cc-by-sa-4.0", "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose": "isc",
+    }
+    docs = spark.createDataFrame([(x,) for x in names], "text string")
+    assert {x.text: x.license.labels for x in scan_licenses(docs).collect()} == {k: [v] for k, v in names.items()}
+
+
 def test_edit_distance_against_the_full_matrix():
     r = random.Random(3)
     for _ in range(500):
