@@ -7,7 +7,8 @@ the reference is too large is rejected: symbol noise, shouting and word lists di
 one or both.  Short texts have unstable histograms, so each distance has a minimum length.
 
 One pass over the words finds each language's common words, a second one measures every
-text inside its row.  The references are sums of those measures, one small row a language.
+text inside its row.  The references are sums of those measures, one small row a language,
+which are joined to the texts.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ class QualityLimits:
     min_histogram_words: int = 50
     #: Common words kept per language.
     common_words: int = 8
-    #: A language needs this share of all words to get a reference, so at most 100 have one.
-    min_language_share: float = 0.01
+    #: Words a language needs to get a reference, however many the other languages have.
+    min_language_words: int = 1000
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -74,8 +75,8 @@ def repeated_words(windows: Column) -> Column:
     return F.when(none, F.lit(0)).otherwise(let(placed, covered)).cast("long")
 
 
-def common_words(docs: DataFrame, text: str, lang: str, limits: QualityLimits = QualityLimits()) -> dict[str, list[str]]:
-    """The most frequent words of each language with enough text, in name order.
+def common_words(docs: DataFrame, text: str, lang: str, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """``lang, common``: the most frequent words of each language with enough text, in name order.
 
     The frequent-items summary has a fixed size per task and language.
     """
@@ -83,21 +84,22 @@ def common_words(docs: DataFrame, text: str, lang: str, limits: QualityLimits =
     found = words.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(word, {int(limits.common_words)}, 8192)").alias("top")
     )
-    everything = found.groupBy().agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n", "top")).alias("found"))
-    large = everything.select(F.inline(F.filter("found", lambda x: x["n"] >= limits.min_language_share * F.col("all"))))
-    return {r["lang"]: sorted(x["item"] for x in r["top"]) for r in large.collect()}
+    return materialize(found.where(F.col("n") >= limits.min_language_words).select("lang", F.array_sort("top.item").alias("common")), "common-words")
 
 
-def measure(docs: DataFrame, common: dict[str, list[str]], text: str = "text", lang: str = "lang",
+def _with_language(rows: DataFrame, lang: str, table: DataFrame, value: str) -> DataFrame:
+    """Add ``value`` of the row's language as ``_<value>``; null for languages that ``table`` lacks."""
+    # One small row a language: safe to send to all tasks.
+    small = F.broadcast(table.select(F.col("lang").alias("_lang"), F.col(value).alias(f"_{value}")))
+    return rows.join(small, F.col(lang) == F.col("_lang"), "left").drop("_lang")
+
+
+def measure(docs: DataFrame, common: DataFrame, text: str = "text", lang: str = "lang",
             limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Add the struct ``measures``: the base counts and both histograms of each text."""
-    rows = docs.withColumn("_body", F.coalesce(F.col(text), F.lit("")))
+    rows = _with_language(docs, lang, common, "common").withColumn("_body", F.coalesce(F.col(text), F.lit("")))
     rows = with_once(rows, words_of(F.col("_body")), "_words")
     rows = with_once(rows, word_windows(F.col("_words")), "_windows")
-    bins = F.lit(None).cast("array<string>")
-    for name, words in common.items():
-        bins = F.when(F.col(lang) == name, F.array(*map(F.lit, words))).otherwise(bins)
-    rows = with_once(rows, bins, "_common")
     n = F.size("_words").cast("long")
     # Removing a word shortens the array by its occurrences.
     counts = F.array(*[n - F.size(F.array_remove("_words", F.get("_common", k))) for k in range(limits.common_words)])
@@ -119,50 +121,41 @@ def _histograms() -> tuple[Column, Column]:
     return with_rest(classes, m["word_chars"]), with_rest(m["common"], m["n_words"])
 
 
-def language_references(measured: DataFrame, common: dict[str, list[str]], lang: str = "lang",
-                        limits: QualityLimits = QualityLimits()) -> dict[str | None, dict[str, list[float]]]:
-    """Class and common-word shares over all texts of each language; under ``None`` over all texts."""
+def _shares(counts: Column) -> Column:
+    """Counts as shares of their sum; zeros if there is nothing."""
+    return let(total(counts), lambda n: F.transform(counts, lambda x: F.coalesce(F.try_divide(x.cast("double"), n.cast("double")), F.lit(0.0))))
+
+
+def language_references(measured: DataFrame, lang: str = "lang", limits: QualityLimits = QualityLimits()) -> tuple[DataFrame, list[float]]:
+    """``lang, reference`` with the class and common-word shares of each language, and the class shares of all texts."""
     classes, words = _histograms()
-    sums = lambda name, n: [F.sum(F.get(name, i)).alias(f"{name}{i}") for i in range(n)]
     n_classes, n_words = len(CLASSES) + 2, limits.common_words + 1
-    known = F.when(F.col(lang).isin(list(common)), F.col(lang))
-    rows = (
-        measured.select(known.alias("lang"), classes.alias("c"), words.alias("w"))
-        .groupBy("lang").agg(*sums("c", n_classes), *sums("w", n_words)).collect()
-    )
-    shares = lambda counts: [x / (sum(counts) or 1) for x in counts]
-    out = {
-        r["lang"]: {"classes": shares([r[f"c{i}"] or 0 for i in range(n_classes)]), "words": shares([r[f"w{i}"] or 0 for i in range(n_words)])}
-        for r in rows if r["lang"] is not None
-    }
-    out[None] = {"classes": shares([sum(r[f"c{i}"] or 0 for r in rows) for i in range(n_classes)])}
-    return out
+    sums = lambda counts, n: F.array(*[F.coalesce(F.sum(F.get(counts, i)), F.lit(0)).cast("bigint") for i in range(n)])
+    # Only texts of a language with a reference have counts of common words.
+    known = F.when(F.col("measures.common").isNotNull(), F.col(lang))
+    rows = measured.select(known.alias("lang"), classes.alias("c"), words.alias("w"))
+    found = materialize(rows.groupBy("lang").agg(sums("c", n_classes).alias("c"), sums("w", n_words).alias("w")), "language-references")
+    everything = found.agg(sums("c", n_classes).alias("c")).select(_shares(F.col("c"))).first()[0]
+    return found.where("lang is not null").select("lang", F.struct(_shares(F.col("c")).alias("classes"), _shares(F.col("w")).alias("words")).alias("reference")), everything
 
 
 def jensen_shannon(counts: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (base 2, 0 to 1) of counts, taken as shares, and reference shares."""
     part = lambda a, b: F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
-    shares = let(total(counts), lambda n: F.transform(counts, lambda x: F.coalesce(F.try_divide(x.cast("double"), n.cast("double")), F.lit(0.0))))
-    terms = F.zip_with(shares, reference, lambda p, q: 0.5 * (part(p, q) + part(q, p)))
+    terms = F.zip_with(_shares(counts), reference, lambda p, q: 0.5 * (part(p, q) + part(q, p)))
     return F.sqrt(F.greatest(total(terms, "double"), F.lit(0.0)))
 
 
-def judge(measured: DataFrame, references: dict[str | None, dict[str, list[float]]], lang: str = "lang",
+def judge(measured: DataFrame, references: DataFrame, everything: list[float], lang: str = "lang",
           limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Replace ``measures`` by the struct ``quality`` of counts, distances and the verdict."""
-
-    def reference(kind: str) -> Column:
-        value = F.array(*map(F.lit, references[None][kind])) if kind in references[None] else F.lit(None).cast("array<double>")
-        for name, shares in references.items():
-            if name is not None:
-                value = F.when(F.col(lang) == name, F.array(*map(F.lit, shares[kind]))).otherwise(value)
-        return value
-
+    measured = _with_language(measured, lang, references, "reference")
+    class_reference = F.coalesce("_reference.classes", F.array(*map(F.lit, everything)))
     m = F.col("measures")
     classes, words = _histograms()
     judged = with_once(measured, F.struct(
-        F.when(m["word_chars"] >= limits.min_class_chars, let(classes, lambda c: jensen_shannon(c, reference("classes")))).alias("classes"),
-        F.when(m["n_words"] >= limits.min_histogram_words, let(words, lambda c: jensen_shannon(c, reference("words")))).alias("words"),
+        F.when(m["word_chars"] >= limits.min_class_chars, let(classes, lambda c: jensen_shannon(c, class_reference))).alias("classes"),
+        F.when(m["n_words"] >= limits.min_histogram_words, let(words, lambda c: jensen_shannon(c, F.col("_reference.words")))).alias("words"),
     ), "_distance")
     by_class, by_word = F.col("_distance.classes"), F.col("_distance.words")
     failed = (m["n_words"] < limits.min_words) | (100 * m["n_repeat_words"] > limits.max_repeat_percent * m["n_words"])
@@ -171,7 +164,7 @@ def judge(measured: DataFrame, references: dict[str | None, dict[str, list[float
     return judged.withColumn("quality", F.struct(
         *[m[c].alias(c) for c in counts], by_class.alias("class_distance"), by_word.alias("word_distance"),
         failed.alias("base_failed"), (~failed & ~far).alias("kept"),
-    )).drop("measures", "_distance")
+    )).drop("measures", "_distance", "_reference")
 
 
 def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", limits: QualityLimits = QualityLimits(),
@@ -189,4 +182,4 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", limit
     common = common_words(docs, text, lang, limits)
     measured = measure(docs, common, text, lang, limits)
     measured = materialize(measured if keep_text else measured.drop(text), "quality-measures")
-    return judge(measured, language_references(measured, common, lang, limits), lang, limits)
+    return judge(measured, *language_references(measured, lang, limits), lang, limits)

@@ -44,6 +44,18 @@ def test_quality_rules_reject_symbol_noise_and_keep_prose(spark):
     assert [r.doc_id for r in quality_rules(docs).where("not quality.kept").collect()] == [40]
 
 
+def test_a_small_language_is_judged_by_its_own_words(spark):
+    r = random.Random(6)
+    prose = lambda: " ".join(r.choice(["de", "og", "en", "til", "hus", "vand"]) for _ in range(100))
+    texts = [(i, prose(), "da") for i in range(20)] + [(20, " ".join(f"ord{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(100)), "da")]
+    large = [(30 + i, " ".join(r.choice(["the", "of", "and", "a"]) for _ in range(6000)), "en") for i in range(40)]
+    verdicts = []
+    for rows in (texts, texts + large):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        verdicts.append({x.doc_id: x.quality for x in quality_rules(docs).where("lang = 'da'").collect()})
+    assert verdicts[0] == verdicts[1] and verdicts[0][20].word_distance > 0.5 and not verdicts[0][20].kept
+
+
 def test_license_phrases(spark):
     texts = ODD + ["Released under the MIT License. See MIT\nlicense; CC-BY 4.0", "GNU General Public License, version 3", "summit license", "Apache License" * 2]
     found = {r.doc_id: r.license for r in scan_licenses(odd_docs(spark, texts)).collect()}
