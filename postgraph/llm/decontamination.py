@@ -103,7 +103,7 @@ class ItemIndex:
         return [(self.items[i][0], *hit) for i, hit in sorted(found.items())]
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, min_words: int) -> Iterator[list[tuple[object, str]]]:
+def _blocks(benchmark: DataFrame, item_id: str, text: str, min_words: int, min_bytes: int) -> Iterator[list[tuple[object, str]]]:
     """Plain items in blocks of about ``BLOCK_BYTES``; equal items are kept once with their smallest id."""
     items = benchmark.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("text")).agg(F.min(item_id).alias("id"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -111,17 +111,18 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, min_words: int) -> It
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
         plain = [(r["id"], plain_text(r["text"].encode())) for r in rows]
-        yield sorted((x for x in plain if x[1].count(" ") + 1 >= min_words), key=lambda x: (str(x[0]), x[1]))
+        yield sorted((x for x in plain if x[1].count(" ") + 1 >= min_words or len(x[1]) >= min_bytes), key=lambda x: (str(x[0]), x[1]))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                      item_text: str = "text", budget_percent: int = 5, min_words: int = 5) -> DataFrame:
+                      item_text: str = "text", budget_percent: int = 5, min_words: int = 5, min_bytes: int = 24) -> DataFrame:
     """``doc_id, item_id, distance, end`` for each benchmark item that a document contains.
 
     Case, punctuation and white space don't count.  An item may differ by up to
     ``budget_percent`` of its length in edits; ``end`` is where it ends in the plain text.  Items
-    with fewer than ``min_words`` words identify nothing and are left out.  Null and empty texts
-    contain nothing; repeated rows are reported each.
+    with fewer than ``min_words`` words and ``min_bytes`` bytes of plain text identify nothing and
+    are left out; the bytes count for scripts without spaces, where five words of Chinese take
+    about 24.  Null and empty texts contain nothing; repeated rows are reported each.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = f"doc_id {dict(rows.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)[item_id]}, distance int, end int"
@@ -142,7 +143,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
         return run
 
     found = None
-    for items in _blocks(benchmark, item_id, item_text, min_words):
+    for items in _blocks(benchmark, item_id, item_text, min_words, min_bytes):
         if items:
             part = rows.mapInArrow(search(items), schema)
             found = part if found is None else found.unionByName(part)
@@ -150,7 +151,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                      budget_percent: int = 5, min_words: int = 5) -> DataFrame:
+                      budget_percent: int = 5, min_words: int = 5, min_bytes: int = 24) -> DataFrame:
     """The rows of ``docs`` whose text contains no benchmark item, with all their columns."""
 
     def clean(items: list[tuple[object, str]]):
@@ -162,7 +163,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
         return run
 
-    for items in _blocks(benchmark, item_id, item_text, min_words):
+    for items in _blocks(benchmark, item_id, item_text, min_words, min_bytes):
         if items:
             docs = docs.mapInArrow(clean(items), docs.schema)
     return docs

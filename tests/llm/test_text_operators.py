@@ -125,6 +125,13 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0 and without_benchmark(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_items_without_spaces_are_found(spark):
+    items = spark.createDataFrame([(1, "中国的首都是哪个城市"), (2, "ประเทศไทยมีกี่จังหวัด"), (3, "城市"), (4, "is it a or b")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "问题：中国的首都是哪个城市？"), (2, "ถาม ประเทศไทยมีกี่จังหวัด"), (3, "这个城市很大"), (4, "Is it A or B?")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()} == {(1, 1), (2, 2), (4, 4)}
+    assert [r.doc_id for r in without_benchmark(docs, items).collect()] == [3]
+
+
 def test_mixing_reaches_the_targets(spark):
     r = random.Random(2)
     words = {"en": ["the", "and", "of", "house"], "fr": ["le", "et", "de", "maison"]}
