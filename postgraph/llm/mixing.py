@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postgraph.llm.columns import total
+from postgraph.llm.columns import total, words_of
 from postgraph.session import materialize
 
 #: Word buckets of the classifier; its table has one row per bucket.
@@ -23,8 +23,7 @@ EVIDENCE = 30.0
 
 
 def _buckets(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
-    words = F.explode(F.split(F.coalesce(F.col(text), F.lit("")), " "))
-    return docs.select(*keep, words.alias("_word")).where(F.col("_word") != "").select(
+    return docs.select(*keep, F.explode(words_of(F.col(text))).alias("_word")).select(
         "*", F.pmod(F.xxhash64(F.lower("_word")), F.lit(BUCKETS)).cast("int").alias("bucket")
     ).drop("_word")
 

@@ -145,6 +145,11 @@ def test_mixing_reaches_the_targets(spark):
     assert mix_to_targets(table, table.limit(0), {"en": 1.0}).where("rate = 1").count() == len(docs)
 
 
+def test_mixing_counts_words_between_any_white_space(spark):
+    docs = spark.createDataFrame([(1, "the\nand\tof  house\r\n", "en"), (2, " \n\t", "en")], "doc_id long, text string, lang string")
+    assert {x.doc_id: x.tokens for x in mix_to_targets(docs, docs, {"en": 1.0}).collect()} == {1: 4, 2: 0}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://Ex.org/a/", "2026-01-01 10:00:00", 200, {"ETag": '"1"', "Content-Length": "9", "Age": "1"}),
