@@ -15,6 +15,7 @@ from postgraph.llm.language_id import fit_languages, predict_languages
 from postgraph.llm.line_dedup import drop_repeated_lines, repeated_lines
 from postgraph.llm.quality_classifier import FEATURES, QualityModel, fit_quality, score_quality
 from postgraph.llm.queries import held_out
+from postgraph.llm.sampling import bounded_sample
 
 
 def one_word_apart(a, b):
@@ -109,6 +110,16 @@ def test_repeated_passages(spark, monkeypatch, group):
     assert {x.doc_id: (x.n_bytes, x.n_removed, bytes(x.kept)) for x in R.remove_repeated_passages(docs).collect()} == expected
 
 
+def test_bounded_sample_ranks_large_groups_in_parts(spark):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("kind"))
+    found = bounded_sample(rows, "kind", "id", 1500)
+    by_hash = rows.orderBy(F.xxhash64(F.col("id").cast("string")), "id").collect()
+    expected = {x.id for kind in ("small", "large") for x in [x for x in by_hash if x.kind == kind][:1500]}
+    assert found.columns == rows.columns and sorted(x.id for x in found.collect()) == sorted(expected)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [row_number()") == 2 and "_part" in plan, plan
+
+
 def test_attention_gradient():
     r = np.random.default_rng(0)
     model, x, first = QualityModel(), r.normal(size=(9, FEATURES)), np.array([0, 2, 5, 9])
