@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postgraph.llm.collocations import collocations
 from postgraph.llm.decontamination import benchmark_matches
 from postgraph.llm.language_id import fit_languages, predict_languages
 from postgraph.llm.license_scan import scan_licenses
@@ -82,3 +83,8 @@ def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     found = remove_repeated_passages(_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def frequent_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return collocations(_table(spark, base_dir, "documents"))
