@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postgraph.llm.columns import SPACE_CHARS
+from postgraph.llm.columns import SPACE_CHARS, renamed, restored
 from postgraph.llm.decontamination import without_benchmark
 from postgraph.llm.line_dedup import drop_repeated_lines
 from postgraph.llm.mixing import mix_to_targets
 from postgraph.llm.near_duplicates import near_duplicates
-from postgraph.llm.quality_rules import quality_rules
+from postgraph.llm.quality_rules import passing
 from postgraph.llm.queries import LANGUAGE_TARGETS
 from postgraph.session import materialize
 from postgraph.sources.tables import table_path
@@ -22,20 +22,25 @@ from postgraph.sources.tables import table_path
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules(docs).where("quality.kept").select(*docs.columns)
+    return passing(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines seen earlier; those with nothing left go."""
-    cleaned = drop_repeated_lines(docs)
-    some_left = F.btrim("text", F.lit(SPACE_CHARS)) != ""
-    kept = cleaned.where((F.col("n_lines_removed") == 0) | some_left)
-    return kept.withColumn("n_chars", F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    own = dict(doc_id="doc_id", text="text", n_chars="n_chars")
+    cleaned = drop_repeated_lines(renamed(docs, **own))
+    shortened = F.col("n_lines_removed") > 0
+    kept = cleaned.where(~shortened | (F.btrim("text", F.lit(SPACE_CHARS)) != ""))
+    return restored(kept.withColumn("n_chars", F.when(shortened, F.length("text")).otherwise(F.col("n_chars"))), docs, **own)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Documents belong together when they share 80% of their word pairs.  Longer shingles would miss
+    copies with a changed word in every other sentence.
+    """
+    dropped = near_duplicates(docs, shingle_words=2).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -46,8 +51,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each with its rate and number of copies in the mixed corpus."""
-    rates = mix_to_targets(docs, docs, LANGUAGE_TARGETS).select(F.col("doc_id").alias("_id"), "rate", "copies")
-    return docs.join(rates, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    rates = mix_to_targets(docs, docs, LANGUAGE_TARGETS).select(F.col("doc_id").alias("rated"), "rate", "copies")
+    return restored(renamed(docs, id="doc_id").join(rates, F.col("id").eqNullSafe(F.col("rated"))), docs, "rate", "copies", id="doc_id")
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgraph.functions.columns import with_once
-from postgraph.llm.columns import let
+from postgraph.llm.columns import let, renamed, restored
 
 #: Phrases that always count, with their labels.
 BASE_PHRASES = {
@@ -182,10 +182,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     Fields: ``n_words, n_base, first_word, last_word`` (long; positions from 0, null without
     a base phrase), ``base_labels, labels`` (arrays, distinct and sorted; ``labels`` has the
     base ones too) and ``score`` (0 to 1, the surest detection).  Null and empty texts have no
-    words and no detection.  Rows are judged one by one and other columns pass through.
+    words and no detection.  Rows are judged one by one and other columns pass through, but for
+    one that is called ``license`` already, which is replaced.
     """
     rules = _rule_table()
-    rows = with_once(docs.withColumn("_body", F.coalesce(F.col(text), F.lit(""))), F.lower("_body"), "_lower")
+    rows = with_once(renamed(docs, body=text).withColumn("_body", F.coalesce("body", F.lit(""))), F.lower("_body"), "_lower")
     joined = F.trim(F.regexp_replace("_lower", r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     rows = with_once(rows, F.when(_may_match(F.col("_lower")), joined), "_joined").drop("_lower")
     padded = F.concat(F.lit(" "), F.col("_joined"), F.lit(" "))
@@ -201,9 +202,9 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     base = F.coalesce(F.col("_found.base"), F.array().cast("array<struct<at:bigint,label:string>>"))
     base_labels = F.array_sort(F.array_distinct(base["label"]))
     method_labels = F.coalesce(F.col("_found.method.labels"), F.array().cast("array<string>"))
-    return rows.withColumn("license", F.struct(
+    return restored(rows.withColumn("license", F.struct(
         F.regexp_count("_body", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")).cast("long").alias("n_words"),
         F.size(base).cast("long").alias("n_base"), F.array_min(base["at"]).alias("first_word"), F.array_max(base["at"]).alias("last_word"),
         base_labels.alias("base_labels"), F.array_sort(F.array_union(base_labels, method_labels)).alias("labels"),
         F.greatest(F.coalesce(F.col("_found.method.score"), F.lit(0.0)), F.when(F.size(base) > 0, 0.5).otherwise(0.0)).alias("score"),
-    )).drop("_body", "_joined", "_found")
+    )), docs, "license", body=text)

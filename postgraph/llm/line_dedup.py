@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgraph.functions.columns import with_once
-from postgraph.llm.columns import SPACE, SPACE_CHARS, let
+from postgraph.llm.columns import SPACE, SPACE_CHARS, let, renamed, restored, shared_ids
 from postgraph.session import materialize
 
 #: Elements whose running exclusive-or is built in one go.
@@ -94,19 +94,29 @@ def within_one_word(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (agreeing(a, b) + agreeing(F.reverse(a), F.reverse(b)) >= longest - 1)
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``docs`` with ``doc`` and ``text`` among renamed columns.  Where one id stands for different texts, ``doc`` tells them apart."""
+    rows, shared = renamed(docs, id=doc_id, text=text), shared_ids(docs, doc_id, text)
+    if shared is None:
+        return rows.withColumn("doc", F.col("id"))
+    version = F.when(~F.col("same"), F.xxhash64("text"))
+    doc = F.when(F.col("id").isNotNull(), F.struct("id", F.coalesce(version, F.lit(0)).alias("version")))
+    return rows.join(shared, "id", "left").withColumn("doc", doc).drop("same")
+
+
+def _lines(docs: DataFrame) -> DataFrame:
     """``doc, pos, line`` of every line, without surrounding white space."""
-    rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line"))
+    rows = docs.where("doc is not null").select("doc", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     return rows.select(F.struct("doc", "pos").alias("at"), F.btrim("line", F.lit(SPACE_CHARS)).alias("line"))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 1, min_near_words: int = 10) -> DataFrame:
-    """``doc, pos`` of every line that repeats an earlier one, exactly or up to one word.
+def repeated_lines(docs: DataFrame, min_words: int = 1, min_near_words: int = 10) -> DataFrame:
+    """``doc, pos`` of every line of ``docs`` (``doc, text``) that repeats an earlier one, exactly or up to one word.
 
-    The order is that of ``doc_id`` and then of the lines.  Blank lines and lines under
+    The order is that of ``doc`` and then of the lines.  Blank lines and lines under
     ``min_words`` words are never repeats, and lines under ``min_near_words`` only exact ones.
     """
-    lines = with_once(_lines(docs, doc_id, text).where("line != ''"), F.split("line", SPACE), "words").where(F.size("words") >= min_words)
+    lines = with_once(_lines(docs).where("line != ''"), F.split("line", SPACE), "words").where(F.size("words") >= min_words)
     near = F.when(F.size("words") >= min_near_words, half_keys(F.col("words")))
     digests = materialize(lines.select("at", F.xxhash64("line").alias("h"), F.hash("line").alias("h2"), near.alias("halves")), "line-digests")
 
@@ -118,7 +128,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     halves = firsts.where("halves is not null").select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b").select("half")
     wanted = halves.join(shared, "half").groupBy("first").agg(F.count(F.lit(1)).alias("n")).groupBy(F.col("first.doc").alias("wanted_doc")).agg(F.collect_list("first.pos").alias("wanted"))
-    source = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(wanted, F.col("doc") == F.col("wanted_doc"))
+    source = docs.select("doc", "text").join(wanted, F.col("doc") == F.col("wanted_doc"))
     chosen = with_once(source, F.split("text", "\n"), "all").select("doc", "all", F.explode(F.array_distinct("wanted")).alias("pos"))
     candidates = materialize(
         chosen.select(F.struct("doc", "pos").alias("at"), F.split(F.btrim(F.get("all", F.col("pos")), F.lit(SPACE_CHARS)), SPACE).alias("words")), "line-candidates"
@@ -144,16 +154,19 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """``docs`` with repeated lines removed from ``text`` and their number in ``n_lines_removed``.
 
     The earliest copy of a line stays, and so do blank lines.  Null texts stay null, and a text
-    whose lines all repeat earlier ones becomes empty.  Rows without an id pass through unchanged; rows that
-    share an id count as one document, so they lose the same lines.  Other columns are kept.
+    whose lines all repeat earlier ones becomes empty.  Rows without an id pass through unchanged.  Equal
+    rows count as one document and lose the same lines; different texts under one id are different documents.  Other
+    columns are kept, but for one that is called ``n_lines_removed`` already, which is replaced.
     """
-    repeats = materialize(repeated_lines(docs, doc_id, text, min_words, min_near_words), "line-repeats")
+    rows = _documents(docs, doc_id, text)
+    repeats = materialize(repeated_lines(rows, min_words, min_near_words), "line-repeats")
     by_doc = repeats.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("pos").alias("_gone"))
-    rows = docs.join(by_doc, F.col(doc_id) == F.col("_doc"), "left")
+    rows = rows.join(by_doc, F.col("doc") == F.col("_doc"), "left")
 
     def rebuilt(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    cleaned = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(let(F.split(F.col(text), "\n"), rebuilt))
-    return rows.withColumns({text: cleaned, "n_lines_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long")}).drop("_doc", "_gone")
+    cleaned = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rebuilt))
+    rows = rows.withColumns({"text": cleaned, "n_lines_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long")})
+    return restored(rows, docs, "n_lines_removed", id=doc_id, text=text)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgraph.functions.columns import with_once
-from postgraph.llm.columns import SPACE_CHARS, let, total, words_of
+from postgraph.llm.columns import SPACE_CHARS, let, renamed, restored, total, words_of
 from postgraph.session import materialize
 
 #: Characters counted as symbols.
@@ -177,9 +177,22 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", limit
     reference, is compared with the character classes of all texts, and not by words.
     Null and empty texts have no words and fail the base rules.  Repeated rows are judged
     one by one, an empty table gives an empty result, and other columns pass through.
-    With ``keep_text=False`` the text column is left out, which saves writing it.
+    With ``keep_text=False`` the text column is left out, which saves writing it.  A column that is
+    called ``quality`` already is replaced.
     """
+    judged = _judged(docs, text, lang, limits, keep_text)
+    return restored(judged, docs if keep_text else docs.drop(text), "quality", lang=lang, **({"text": text} if keep_text else {}))
+
+
+def passing(docs: DataFrame, text: str = "text", lang: str = "lang", limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_rules` keeps, as they are."""
+    return restored(_judged(docs, text, lang, limits).where("quality.kept"), docs, text=text, lang=lang)
+
+
+def _judged(docs: DataFrame, text: str, lang: str, limits: QualityLimits, keep_text: bool = True) -> DataFrame:
+    """``quality`` of every text, beside the renamed columns of ``docs``."""
     common = common_words(docs, text, lang, limits)
-    measured = measure(docs, common, text, lang, limits)
-    measured = materialize(measured if keep_text else measured.drop(text), "quality-measures")
-    return judge(measured, *language_references(measured, lang, limits), lang, limits)
+    docs = docs if keep_text else docs.select(*[c for c in docs.columns if c != text], text)  # the text last, so that names stay without it
+    measured = measure(renamed(docs, text=text, lang=lang), common, limits=limits)
+    measured = materialize(measured if keep_text else measured.drop("text"), "quality-measures")
+    return judge(measured, *language_references(measured, limits=limits), limits=limits)

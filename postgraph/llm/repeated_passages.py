@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postgraph.llm.columns import shared_ids
 from postgraph.llm.text_arrays import RangeDigests, slices, text_bytes
 from postgraph.session import materialize
 
@@ -225,6 +226,11 @@ def _compare(length: int):
 def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """``id, at, n``: ``n`` neighbouring runs from byte ``at`` on that all start earlier somewhere else."""
     rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    shared = shared_ids(docs, doc_id, text)
+    if shared is not None:
+        # Equal rows are one document; it must not count as a copy of itself.
+        once = rows.join(shared.where("same"), "id", "left_semi").dropDuplicates(["id"])
+        rows = rows.join(shared, "id", "left_anti").unionByName(once)
     kind = dict(rows.dtypes)["id"]
     cut = rows.mapInArrow(_cut(length), f"key bigint, whole bigint, id {kind}, at int, n smallint, again boolean, periodic boolean")
     by_key = Window.partitionBy("key").orderBy("whole", "id", "at")
@@ -287,8 +293,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     ``kept`` holds the bytes left of the UTF-8 text (a cut can fall inside a character) and
     ``n_spans`` counts the gaps.  Texts shorter than ``length``, null texts (taken as empty) and
-    rows without an id stay whole.  An id stands for one text: equal rows are one document,
-    and get the same answer.
+    rows without an id stay whole.  Equal rows are one document and get the same answer.
+    An id with different texts has no place in the order, so these texts stay whole.
     """
     found = repeats(docs, doc_id, text, length).groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("at", "n")).alias("parts"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

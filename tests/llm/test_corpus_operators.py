@@ -37,7 +37,7 @@ def test_repeated_lines(spark):
                     expected.add((i, pos))
                 seen.append(words)
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    assert {tuple(x) for x in repeated_lines(table, min_words=2, min_near_words=4).collect()} == expected
+    assert {tuple(x) for x in repeated_lines(table.withColumnRenamed("doc_id", "doc"), min_words=2, min_near_words=4).collect()} == expected
     cleaned = drop_repeated_lines(table, min_words=2, min_near_words=4).collect()
     assert len(cleaned) == len(docs) and sum(x.n_lines_removed for x in cleaned) == len(expected)
     assert drop_repeated_lines(table.limit(0)).count() == 0
@@ -106,8 +106,11 @@ def test_repeated_passages(spark, monkeypatch, group):
                 gone[k:k + 100] = True
             seen.add(data[k:k + 100])
         expected[i] = (len(data), int(gone.sum()), np.frombuffer(data, np.uint8)[~gone].tobytes())
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    assert {x.doc_id: (x.n_bytes, x.n_removed, bytes(x.kept)) for x in R.remove_repeated_passages(docs).collect()} == expected
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Equal rows are one document, whether one task or several read them.
+    for rows, times in ((docs.repartition(3), 1), (docs.union(docs).coalesce(1), 2), (docs.repartition(2).union(docs.repartition(3)), 2)):
+        found = [(x.doc_id, (x.n_bytes, x.n_removed, bytes(x.kept))) for x in R.remove_repeated_passages(rows).collect()]
+        assert len(found) == times * len(texts) and dict(found) == expected and len(set(found)) == len(texts)
 
 
 def test_bounded_sample_ranks_large_groups_in_parts(spark):
