@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postgraph.functions.columns import is_term
 from postgraph.operators.text import drop_stopwords
+from postgraph.session import materialize
 
 AUTHOR = "author"
 WORD = "word"
@@ -95,3 +96,22 @@ def author_degrees(edges: DataFrame) -> DataFrame:
         F.sum("weight").cast("bigint").alias("total_weight"),
         F.max("weight").cast("bigint").alias("max_weight"),
     )
+
+
+def dense_core(edges: DataFrame, min_words: int = 5, min_authors: int = 5) -> DataFrame:
+    """The largest part of ``edges`` (one row per ``author, word``) where each author has ``min_words`` words and each word ``min_authors`` authors.
+
+    Sparse names are removed round by round, as each removal can make others too sparse; the result
+    doesn't depend on the order.  Every round is written out, so a lost executor costs one round.
+    """
+    edges = materialize(edges, "core-edges")
+    left = edges.count()
+    while left:
+        for name, least in (("author", min_words), ("word", min_authors)):
+            kept = edges.groupBy(name).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select(name)
+            edges = edges.join(kept, name, "left_semi").select(*edges.columns)
+        edges = materialize(edges, "core-edges")
+        before, left = left, edges.count()
+        if left == before:
+            break
+    return edges

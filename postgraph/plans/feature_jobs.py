@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from postgraph.operators import joins as J
 from postgraph.operators import posts as P
-from postgraph.operators.topics import fit_author_topics
+from postgraph.operators.topics import author_documents, fit_author_topics, fit_topics, topic_counts
+from postgraph.plans.archive_jobs import current_folder, publish
+from postgraph.plans.graph_jobs import build_graph
+from postgraph.session import materialize
 from postgraph.sinks import text as K
 from postgraph.sources import lines as L
 
@@ -112,3 +115,57 @@ def run_author_topics(encoded: DataFrame, out_path: str, mode: str = "errorifexi
     ``model`` goes to :func:`postgraph.operators.topics.fit_author_topics`.
     """
     K.write_topic_rows(fit_author_topics(encoded, **model), out_path, mode)
+
+
+def _named_topics(graph: DataFrame, topics: DataFrame, activity: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``author, account_id, n_posts, topics`` for the authors of ``graph`` that have an account."""
+    named = topics.join(graph.select(F.col("src").alias("id"), "author").distinct(), "id")
+    counted = J.attach_post_counts(named, activity, default=DEFAULT_POST_COUNT)
+    return counted.join(L.account_map(accounts).withColumnRenamed("handle", "author"), "author").select("author", "account_id", "n_posts", "topics")
+
+
+def fit_account_features(posts: DataFrame, lexicon: DataFrame, stopwords: DataFrame, accounts: DataFrame, n_topics: int = 20) -> DataFrame:
+    """From posts to topic features by account id, with a topic model fitted on all of them: ``author, account_id, n_posts, topics``."""
+    graph = materialize(build_graph(posts, lexicon, stopwords), "feature-graph")
+    return _named_topics(graph, fit_author_topics(graph, k=n_topics), author_activity(posts), accounts)
+
+
+def run_fit_account_features(spark, lines: DataFrame, lexicon: DataFrame, stopwords: DataFrame, account_lines: DataFrame, out_dir: str, n_topics: int = 20) -> dict:
+    """Fit a topic model on archive lines and publish it under ``out_dir`` with all that follows from it.
+
+    The new set holds ``normalizedEdges``, ``userfeature`` (``id⇥t0⇥t1…``), ``accounts`` (``account_id⇥⇥count⇥⇥t0⇥t1…``), the
+    ``model`` and its ``words``; it becomes current in one step.  Returns how many authors the graph has and how many
+    rows were written by account.
+    """
+    posts = P.parse_posts(lines)
+    graph = materialize(build_graph(posts, lexicon, stopwords), "feature-graph")
+    words = graph.select("word", "dst").distinct()
+    docs = author_documents(graph, words.count())
+    model = fit_topics(docs, n_topics)
+    topics = materialize(topic_counts(model, docs), "author-topics")
+    features = materialize(_named_topics(graph, topics, author_activity(posts), L.parse_account_lines(account_lines)), "account-topics")
+
+    def write(folder: str) -> None:
+        K.write_encoded_edges(graph, f"{folder}/normalizedEdges")
+        K.write_topic_rows(topics, f"{folder}/userfeature")
+        K.write_account_features(features, f"{folder}/accounts")
+        words.write.parquet(f"{folder}/words")
+        model.save(f"{folder}/model")
+
+    publish(spark, out_dir, write)
+    return {"authors": topics.count(), "written": features.count()}
+
+
+def score_authors(spark, out_dir: str, edges: DataFrame) -> DataFrame:
+    """``author, topics`` of new edges (``author, word, weight``) under the model that was last published, without a new fit.
+
+    Words that the model doesn't know are left out, and so are authors with no others.
+    """
+    from pyspark.ml.clustering import LocalLDAModel
+
+    folder = current_folder(spark, out_dir)
+    if folder is None:
+        raise ValueError(f"no model was published under {out_dir}")
+    model = LocalLDAModel.load(f"{folder}/model")
+    known = edges.join(spark.read.parquet(f"{folder}/words"), "word").select(F.col("author").alias("src"), "dst", "weight")
+    return topic_counts(model, author_documents(known, model.vocabSize())).withColumnRenamed("id", "author")

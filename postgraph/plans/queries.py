@@ -671,10 +671,10 @@ def archive_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def author_word_edges_by_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edge weights per archive file, so one delivery can be added to a saved graph or backed out."""
+    from postgraph.plans.delivery_jobs import edges_by_archive
+
     t = Tables(spark, base_dir)
-    posts = P.parse_posts(t.post_lines.select("line_id", "archive", "raw"), keep=("archive",))
-    terms = X.content_terms(P.graph_posts(posts), t.lexicon, t.stop_words, carry=("archive",))
-    return terms.groupBy("archive", "author", F.col("term").alias("word")).agg(F.count(F.lit(1)).alias("weight"))
+    return edges_by_archive(t.post_lines, t.lexicon, t.stop_words)
 
 
 def saved_model_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -714,3 +714,77 @@ def trending_words(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame
     best = Window.partitionBy("day").orderBy(F.desc("growth"), F.asc("word"))
     ranked = grown.where(F.col("day") >= F.date_add(first_day, 7)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "word", "n", "n_before", "growth")
+
+
+# ---------------------------------------------------------------- refreshes and the saved topic model
+
+def refresh_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The saved graph with the archive's edges added, each post once, cleaned and encoded anew."""
+    from postgraph.plans.refresh_jobs import refresh_graph as refresh
+
+    t = Tables(spark, base_dir)
+    return refresh(t.saved_edges, t.post_lines, t.lexicon, t.stop_words)
+
+
+def prune_graph(spark: SparkSession, base_dir: str, min_words: int = 5, min_authors: int = 5) -> DataFrame:
+    """The dense core of the saved graph, where every name keeps enough partners, encoded anew."""
+    from postgraph.plans.refresh_jobs import encoded, prunable_edges
+
+    return encoded(G.dense_core(prunable_edges(Tables(spark, base_dir).saved_edges), min_words, min_authors))[0]
+
+
+def apply_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive without the posts that its delete notices name."""
+    from postgraph.plans.deletion_jobs import apply_deletions as apply
+
+    return apply(Tables(spark, base_dir).post_lines)
+
+
+def _topic_shares(t: Tables) -> DataFrame:
+    """``author, shares`` of the saved topic model; rows whose id is no author's don't count."""
+    from postgraph.operators.topics import topic_shares
+    from postgraph.session import materialize
+
+    named = J.decode_authors(_topics(t), t.author_list, t.word_list, on_missing="drop")
+    return materialize(topic_shares(named.select("line_id", "author", "topics")), "topic-shares")
+
+
+def topic_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each word belongs to each topic of the saved model, and how typical it is there."""
+    from postgraph.operators import topics as M
+
+    t = Tables(spark, base_dir)
+    return M.topic_word_weights(GJ.merge_saved_edges(t.saved_edges), _topic_shares(t))
+
+
+def topic_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each topic of the saved model is talked about on each day of creation."""
+    from postgraph.operators.topics import spread_over_topics
+
+    t = Tables(spark, base_dir)
+    shares = _topic_shares(t)
+    posts = _created(t).groupBy("author", utc_date(F.col("created")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    posts = posts.join(shares.select("author"), "author", "left_semi")
+    totals = posts.groupBy("day").agg(F.sum("n").alias("total"))
+    volumes = spread_over_topics(posts, "day", "n", shares)
+    return volumes.join(totals, "day").select("day", "topic", F.col("amount").alias("volume"), (F.col("amount") / F.col("total")).alias("share"))
+
+
+def similar_authors_threshold(spark: SparkSession, base_dir: str, threshold: float = 0.95) -> DataFrame:
+    """All pairs of authors whose topic vectors are nearly parallel, to find accounts of one person."""
+    from postgraph.operators.cosine_join import similar_pairs
+
+    return similar_pairs(_topic_authors(Tables(spark, base_dir)), threshold)
+
+
+def topic_model_fit_report(spark: SparkSession, base_dir: str, n_topics: tuple[int, ...] = (10, 20, 40)) -> DataFrame:
+    """How well topic models of several sizes predict the words of held-out authors."""
+    from postgraph.operators.topics import topic_fit_report
+
+    return topic_fit_report(_edges(Tables(spark, base_dir)), n_topics)
+
+
+def fit_account_features(spark: SparkSession, base_dir: str, n_topics: int = 20) -> DataFrame:
+    """Topic features by account id, from raw posts and a topic model fitted on them."""
+    t = Tables(spark, base_dir)
+    return FJ.fit_account_features(_posts(t), t.lexicon, t.stop_words, _accounts(t), n_topics)
