@@ -21,32 +21,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postgraph.llm.text_arrays import RangeDigests, mix, slices, text_bytes
+from postgraph.llm.text_arrays import LOWER, RangeDigests, mix, slices, text_bytes
 from postgraph.session import materialize, new_run_dir
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Lower case for A-Z, a space for a tab, every other byte as it is.
+LOWER_AND_SPACE = LOWER.copy()
+LOWER_AND_SPACE[9] = 32
 #: Bytes that end a piece; phrases never reach across.  The last one, which UTF-8 never uses, stands between texts.
 ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r", 0xFF])
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text that are counted together in a task.
-COUNTED_BYTES = 4 << 20
+COUNTED_BYTES = 2 << 20
 #: Parts in which the phrases of one language are ranked before they meet.
 RANK_PARTS = 64
 
 
 class Filter:
-    """A Bloom filter over 64-bit digests, from two bits of each."""
+    """A Bloom filter over 64-bit digests, with two bits for each in one 64-bit word."""
 
     def __init__(self, words: np.ndarray):
         self.words = words
 
     @staticmethod
-    def places(digests: np.ndarray, log_bits: int) -> np.ndarray:
-        size = np.uint64((1 << log_bits) - 1)
-        return np.stack([digests & size, (digests >> np.uint64(32)) & size])
+    def places(digests: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word of each digest among ``size`` (a power of two), and its bits there."""
+        one = np.uint64(1)
+        bits = (one << (digests >> np.uint64(58))) | (one << ((digests >> np.uint64(52)) & np.uint64(63)))
+        return (digests & np.uint64(size - 1)).astype(np.int64), bits
 
-    def holds(self, digests: np.ndarray) -> np.ndarray:
-        at = self.places(digests, int(len(self.words) * 64).bit_length() - 1)
-        return ((self.words[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1)).all(axis=0)
+    def holds(self, word: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        return self.words[word] & bits == bits
 
 
 class Phrases:
@@ -54,7 +58,7 @@ class Phrases:
 
     def __init__(self, texts: list[bytes], langs: list[str]):
         data = np.frombuffer(b"\xff".join([*texts, b""]) or b"\xff", np.uint8)
-        data = np.where(data == 9, np.uint8(32), data)
+        data = LOWER_AND_SPACE[data]
         space = data == 32
         data = data[~(space & np.concatenate([[False], space[:-1]]))]
         ends = ENDS_PIECE[data]
@@ -73,49 +77,52 @@ class Phrases:
         n = max(0, len(self.words) - size + 1)
         return self.piece[:n] == self.piece[size - 1 : size - 1 + n]
 
-    def digests(self, size: int) -> np.ndarray:
-        n = max(0, len(self.words) - size + 1)
-        out = self.salt[:n] + np.uint64(size)
-        for k in range(size):
-            out = mix(out * np.uint64(0x9E3779B97F4A7C15 | 1) + self.words[k : k + n])
-        return out
+    def longer(self, digests: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        """Digests of the phrases of ``size`` words at the places ``at``, from those without the last word."""
+        return mix(digests * MULTIPLIER + self.words[at + size - 1])
 
     def strings(self, at: np.ndarray, size: int) -> pa.Array:
         """The phrases of ``size`` words that begin with the words ``at``."""
         begin, lengths = self.starts[at], self.stops[at + size - 1] - self.starts[at]
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        chosen = np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], lengths)
-        return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(self.data[chosen])])
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        chosen = np.repeat(begin.astype(np.int32) - offsets[:-1], lengths)
+        chosen += np.arange(offsets[-1], dtype=np.int32)
+        return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(self.data[chosen])])
 
 
 def _count(now: Filter, before: Filter | None, max_words: int):
     """Counts of the phrases that pass ``now`` but did not pass ``before`` (nothing did if it is None)."""
 
-    def passing(by: Filter, digests: dict[int, np.ndarray], size: int) -> np.ndarray:
-        n = len(digests[size])
-        known = by.holds(digests[size - 1])
-        return known[:n] & known[1 : n + 1]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, langs = text_bytes(batch.column("text")), batch.column("lang").to_pylist()
             for a, b in slices(texts, COUNTED_BYTES):
                 found = Phrases(texts[a:b], langs[a:b])
-                digests = {size: found.digests(size) for size in range(1, max_words + 1)}
+                passes = np.ones(len(found.words), bool)
+                counted = passes & (before is not None)  # at the last reading of the shard
+                digests = found.salt
                 for size in range(1, max_words + 1):
-                    if size == 1:
-                        wanted = np.full(len(digests[1]), before is None)
-                    else:
-                        wanted = found.whole(size) & passing(now, digests, size)
-                        if before is not None:
-                            wanted &= ~passing(before, digests, size)
-                    at = np.flatnonzero(wanted)
+                    at = np.flatnonzero(passes)
                     if not len(at):
-                        continue
-                    _, first, n = np.unique(digests[size][at], return_index=True, return_counts=True)
-                    first = at[first]
-                    names = pa.array(langs[a:b], pa.string()).take(pa.array(found.text[first]))
-                    yield pa.RecordBatch.from_arrays([names, found.strings(first, size), pa.array(n)], ["lang", "phrase", "n"])
+                        break
+                    longer = np.zeros(len(passes), np.uint64)
+                    longer[at] = found.longer(digests[at], at, size)
+                    digests, new = longer, np.flatnonzero(passes & ~counted)
+                    if len(new):
+                        _, first, n = np.unique(digests[new], return_index=True, return_counts=True)
+                        first = new[first]
+                        names = pa.array(langs[a:b], pa.string()).take(pa.array(found.text[first]))
+                        yield pa.RecordBatch.from_arrays([names, found.strings(first, size), pa.array(n)], ["lang", "phrase", "n"])
+                    if size == max_words:
+                        break
+                    whole = found.whole(size + 1)
+                    frequent, was = np.zeros(len(passes), bool), np.zeros(len(passes), bool)
+                    places = Filter.places(digests[at], len(now.words))
+                    frequent[at] = now.holds(*places)
+                    if before is not None:
+                        was[at] = before.holds(*places)
+                        was &= counted
+                    passes, counted = whole & frequent[:-1] & frequent[1:], whole & was[:-1] & was[1:]
                 if before is None:  # the empty phrase stands for every word
                     n = np.bincount(found.text, minlength=b - a)
                     yield pa.RecordBatch.from_arrays([pa.array(langs[a:b], pa.string()), pa.array([""] * (b - a), pa.string()), pa.array(n)], ["lang", "phrase", "n"])
@@ -131,15 +138,17 @@ def _filter_words(log_bits: int):
             found = Phrases(text_bytes(batch.column("phrase")), batch.column("lang").to_pylist())
             sizes = np.bincount(found.text, minlength=len(batch))
             first = np.cumsum(sizes) - sizes
-            digests = [found.digests(size)[first[sizes == size]] for size in np.unique(sizes) if size]
-            at = Filter.places(np.concatenate(digests), log_bits).ravel() if digests else np.zeros(0, np.uint64)
-            bits = np.uint64(1) << (at & np.uint64(63))
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(bits.view(np.int64))], ["word", "bits"])
+            digests = found.salt[first]
+            for size in range(1, sizes.max(initial=0) + 1):
+                goes_on = np.flatnonzero(sizes >= size)
+                digests[goes_on] = found.longer(digests[goes_on], first[goes_on], size)
+            word, bits = Filter.places(digests, 1 << (log_bits - 6))
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(bits.view(np.int64))], ["word", "bits"])
 
     return run
 
 
-def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 10, max_words: int = 3, shards: int = 3, log_bits: int = 26) -> DataFrame:
+def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 10, max_words: int = 3, shards: int = 2, log_bits: int = 26) -> DataFrame:
     """``lang, phrase, n``: how often each phrase of up to ``max_words`` words occurs in its language.
 
     All phrases with ``min_count`` or more occurrences are there, and the empty phrase with the number of
@@ -150,7 +159,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_c
     """
     spark = docs.sparkSession
     folder = f"{new_run_dir(spark, 'phrase-shards')}/data"
-    rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER).alias("text"))
+    rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")).write.partitionBy("shard").parquet(folder)
     texts = spark.read.schema("lang string, text string, shard int").parquet(folder)
 
