@@ -36,6 +36,8 @@ FAMILIES = [
     ("mit", "mit", r"mit licen[cs]e", ()),
     ("isc", "isc", r"isc licen[cs]e", ()),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd) licen[cs]e", ()),
+    ("bsd-2-clause", "clause", r"(?:bsd 2 clause|2 clause bsd)", ()),
+    ("bsd-3-clause", "clause", r"(?:bsd 3 clause|3 clause bsd)", ()),
     ("bsd-2-clause", "freebsd", r"freebsd licen[cs]e", ()),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd) licen[cs]e", ()),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e", ()),
@@ -58,6 +60,18 @@ FAMILIES = [
     ("cc0", "creative", r"creative commons zero", ("1.0",)),
 ]
 
+#: Short names as in "GPLv3", "LGPL-2.1" or "MPL 2.0", with their versions.  Alone they count only with a version or after a grant.
+SHORT_NAMES = {
+    "agpl": ("1.0", "3.0"), "lgpl": ("2.0", "2.1", "3.0"), "gfdl": ("1.1", "1.2", "1.3"), "gpl": ("1.0", "2.0", "3.0"), "apache": ("1.1", "2.0"),
+    "mpl": ("1.0", "1.1", "2.0"), "epl": ("1.0", "2.0"), "cddl": ("1.0", "1.1"), "eupl": ("1.0", "1.1", "1.2"), "mit": (), "isc": (), "bsd": (),
+}
+
+#: Licenses whose file header goes on "as published by the Free Software Foundation, either version …".
+FOUNDATION = ("agpl", "lgpl", "gfdl", "gpl")
+
+#: The end of a file header that several licenses share.
+COMPLIANCE = r"you may not use this file except in compliance with the licen[cs]e"
+
 #: Creative Commons terms: label, short name and full name over joined words.
 CREATIVE_COMMONS = [
     ("cc-by-nc-nd", r"by nc nd", r"attribution non ?commercial no ?derivat(?:ive|e)s"),
@@ -68,14 +82,26 @@ CREATIVE_COMMONS = [
     ("cc-by", r"by", r"attribution"),
 ]
 
-#: Statements that are no named license: label, a word that every match holds, pattern.
+#: "All rights reserved" stands in many open licenses too, so it counts as proprietary only where no license is found.
+RESERVED = "reserved"
+
+#: Sentences of headers, license texts and notices that name no license: label, a word that every match holds, pattern.
 STATEMENTS = [
-    ("proprietary", "reserved", r"all rights reserved"),
+    (RESERVED, "reserved", r"all rights reserved"),
     ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("public-domain", "domain", r"(?:released|dedicated|placed) (?:in|into|to) the public domain"),
+    ("bsl-1.0", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ofl", "font", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
     ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose"),
+    ("postgresql", "documentation", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("bsd-3-clause", "endorse", r"contributors may be used to endorse or promote products derived from this software"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification"),
+    ("zlib", "liable", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("cc0", "waived", r"waived all copyright and related or neighbou?ring rights"),
+    ("gpl", "later", r"version \d of the licen[cs]e or at your option any later version"),
+    ("apache-2.0", "compliance", COMPLIANCE),
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d"),
 ]
 
@@ -85,6 +111,8 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
 
     Each family and version gives three signatures: a grant that names it, its name with the
     version, and its identifier tag; each family also gives the same three without a version.
+    Where a family has a customary file header, a further signature covers it whole, so that the
+    sentences it shares with other licenses lie inside and are suppressed.
     """
     named = [(label, key, name, versions) for label, key, name, versions in FAMILIES]
     for label, short, full in CREATIVE_COMMONS:
@@ -99,18 +127,38 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
             versioned = rf"{name}(?: international)? (?:version |v ?)?{number}"
             exact += [(f"{label}-{v}", key, grant + versioned, 1.0), (f"{label}-{v}", key, versioned, 0.9)]
             exact.append((f"{label}-{v}", "spdx", tag(f"{label}-{v}") + "(?: only| or later)?", 1.0))
+            if label in FOUNDATION:
+                header = rf"{name} as published by the free software foundation(?: either)? version {number}"
+                exact.append((f"{label}-{v}", key, header + "(?: of the licen[cs]e)?(?: or at your option any later version)?", 1.0))
+            else:
+                exact.append((f"{label}-{v}", key, rf"{versioned}(?: the licen[cs]e)? {COMPLIANCE}", 1.0))
+        if label not in FOUNDATION:
+            plain.append((label, key, rf"{name}(?: the licen[cs]e)? {COMPLIANCE}", 0.8))
         plain += [(label, key, grant + name, 0.8), (label, key, name, 0.6), (label, "spdx", tag(label), 1.0)]
+    for short, versions in SHORT_NAMES.items():
+        for v in versions:
+            major, minor = v.split(".")
+            # "Apache 2" may be a web server, so its version must be whole.
+            minor = f" {minor}" if short == "apache" or minor != "0" else "(?: 0)?"
+            exact.append((f"{short}-{v}", short, rf"{short} (?:version |v ?)?{major}{minor}", 0.9))
+            exact.append((f"{short}-{v}", f"{short}v{major}", rf"{short}v{major}{minor if short != 'apache' else '(?: 0)?'}", 0.9))
+        plain.append((short, short, grant + short, 0.7))
     # Families with several names give the same tags again.
     return list(dict.fromkeys(exact + plain + [(label, key, rx, 0.5) for label, key, rx in STATEMENTS]))
 
 
-#: Every signature and base phrase holds one of these, or the word "cc" or "cc0".
-STEMS = ("licen", "gpl", "creative", "reserved", "confidential", "domain", "permission", "redistribution", "copyright")
+#: Every signature and base phrase holds one of these, or one of ``WORDS`` as a word of its own.
+STEMS = ("licen", "gpl", "gfdl", "apache", "cddl", "eupl", "creative", "reserved", "confidential", "domain", "permission", "redistribution",
+         "copyright", "to endorse or", "held liable", "clause")
+#: Short words, common inside others: as they stand in the text, and the pattern that finds them as words.
+WORDS = {"cc": "cc0?", "mpl": "mpl(?:v[12])?", "epl": "epl(?:v[12])?", "under": "under[^0-9a-z]+(?:the[^0-9a-z]+)?(?:terms[^0-9a-z]+of[^0-9a-z]+)?(?:the[^0-9a-z]+)?(?:mit|isc|bsd)"}
 
 
 def _may_match(lowered: Column) -> Column:
     """False only for texts without any detection, whose words are just counted."""
-    found = F.contains(lowered, F.lit("cc")) & lowered.rlike(r"(?<![0-9a-z])cc0?(?![0-9a-z])")
+    found = F.lit(False)
+    for word, pattern in WORDS.items():
+        found = (F.contains(lowered, F.lit(word)) & lowered.rlike(rf"(?<![0-9a-z]){pattern}(?![0-9a-z])")) | found
     for stem in STEMS:
         found = F.contains(lowered, F.lit(stem)) | found
     return found
@@ -149,13 +197,20 @@ def _spans(joined: Column, rule: Column) -> Column:
 def _resolve(spans: Column) -> Column:
     """Labels and best confidence of the spans that lie inside no other span."""
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
-    return F.aggregate(
+
+    def judged(found: Column) -> Column:
+        licenses = F.array_except(found["labels"], F.array(F.lit(RESERVED), F.lit("copyright")))
+        closed = F.array_distinct(F.transform(found["labels"], lambda x: F.when(x == RESERVED, "proprietary").otherwise(x)))
+        labels = F.when(F.size(licenses) > 0, F.array_remove(found["labels"], RESERVED)).otherwise(closed)
+        return F.struct(labels.alias("labels"), found["score"].alias("score"))
+
+    return let(F.aggregate(
         F.sort_array(spans), start,
         lambda acc, s: F.when(-s["back"] <= acc["end"], acc).otherwise(F.struct(
             (-s["back"]).alias("end"), F.array_union(acc["labels"], F.array(s["label"])).alias("labels"),
             F.greatest(acc["score"], s["confidence"]).alias("score"),
         )),
-    )
+    ), judged)
 
 
 def _base_places(words: Column) -> Column:

@@ -100,6 +100,44 @@ def test_license_names_in_all_their_forms(spark):
     assert {x.text: x.license.labels for x in scan_licenses(docs).collect()} == {k: [v] for k, v in names.items()}
 
 
+def test_license_headers_and_short_names(spark):
+    gnu = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    comply = '(the "License"); you may not use this file except in compliance with the License.'
+    texts = {
+        "either version 2 of the License, or (at your option) any later version": ["gpl"],
+        gnu.format("General Public License", 2): ["gpl", "gpl-2.0"],
+        gnu.format("General Public License", 3): ["gpl", "gpl-3.0"],
+        gnu.format("Lesser General Public License", "2.1"): ["lgpl-2.1"],
+        gnu.format("Affero General Public License", 3): ["agpl-3.0"],
+        "you may not use this file except in\n * compliance with the License": ["apache-2.0"],
+        "Licensed under the Apache License, Version 2.0 " + comply: ["apache", "apache-2.0"],
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 " + comply: ["mpl-1.1"],
+        "subject to the terms of the Common Development and Distribution License " + comply: ["cddl"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+        "made available under the terms of the Eclipse Public License v1.0": ["epl-1.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["bsl-1.0"],
+        "Copyright (c) 2020 A. All rights reserved.\nRedistribution and use in source and binary forms, with or without modification,": ["bsd", "copyright"],
+        "nor the names of its contributors may be used to endorse or promote products derived from this software": ["bsd-3-clause"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "In no event will the authors be held liable for any damages arising from the use of this software.": ["zlib"],
+        "Licensed under GPLv3": ["gpl-3.0"], "GPL-2.0": ["gpl-2.0"], "LGPLv2.1+": ["lgpl-2.1"], "Apache-2.0": ["apache-2.0"], "MPL 2.0": ["mpl-2.0"],
+        "EPLv2": ["epl-2.0"], "BSD-3-Clause": ["bsd-3-clause"], "released under MIT": ["mit"],
+        "Copyright 2020 A. All rights reserved.": ["copyright", "proprietary"],
+        "Apache 2.4 is a web server; it went to MIT for a simple reply": [],
+    }
+    docs = spark.createDataFrame([(x,) for x in texts], "text string")
+    assert {x.text: x.license.labels for x in scan_licenses(docs).collect()} == texts
+
+
+def test_every_license_signature_passes_the_prefilter(spark):
+    grant = r"^\(\?:licen\[cs\]ed.*?under (\(\?:[^()]*\)\?)*"
+    texts = {"released under " * bool(re.match(grant, pattern)) + text
+             for _, _, pattern, _ in signature_rules() for text in matching_texts(re.sub(grant, "", pattern))[:4]}
+    docs = spark.createDataFrame([(x,) for x in sorted(texts)], "text string")
+    assert [x.text for x in scan_licenses(docs).where("size(license.labels) = 0").collect()] == []
+
+
 def test_edit_distance_against_the_full_matrix():
     r = random.Random(3)
     for _ in range(500):
