@@ -2,8 +2,8 @@
 
 A line is readable when it holds one JSON object.  Only two fields are read, so the JSON
 parser converts nothing else: ``text`` and ``user.screen_name``.  A value that is not a
-string is kept as its JSON text (``42`` gives ``"42"``), and a repeated key keeps its
-last value.
+string is kept as its JSON text (``42`` gives ``"42"``; a fraction loses trailing zeros,
+``1.10`` gives ``1.1``), and a repeated key keeps its last value that has the expected shape.
 """
 
 from __future__ import annotations
@@ -34,31 +34,35 @@ JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-# ``user`` is read as text and parsed again, so that a ``user`` that is not an object
-# makes the author missing rather than the whole line unreadable.
 POST_SCHEMA = T.StructType([
-    T.StructField("user", T.StringType()),
+    T.StructField("user", T.StructType([T.StructField("screen_name", T.StringType())])),
     T.StructField("text", T.StringType()),
     T.StructField(_CORRUPT, T.StringType()),
 ])
-USER_SCHEMA = T.StructType([
-    T.StructField("screen_name", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
-])
 
 
 def object_text(raw: Column) -> Column:
-    """``raw`` when it ends as a JSON object does, else NULL.
+    """``raw`` when it may be a single JSON object, else NULL.
 
     The JSON reader stops at the end of the first object, so it would take a line with
-    other text behind the object for a good one.
+    other text behind the object for a good one.  Such a line either doesn't end as an object
+    does, or has an object that follows another without a comma, outside of strings.
     """
-    return F.when(F.rtrim(raw, F.lit(" \t\r\n")).endswith("}"), raw)
+    ends = F.rtrim(raw, F.lit(" \t\r\n")).endswith("}")
+    second = F.lit(r"\}[ \t\r\n]*\{")
+    without_strings = F.regexp_replace(raw, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    return F.when(ends & F.when(F.rlike(raw, second), ~F.rlike(without_strings, second)).otherwise(True), raw)
 
 
 def readable(parsed: Column) -> Column:
-    """True when a ``from_json`` result under a schema with a corrupt-record field is an object."""
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    """True when a ``from_json`` result under a schema with a corrupt-record field is an object.
+
+    The reader also reports a line as corrupt when just one field has another shape than the
+    schema says; it still fills the others.  So reported lines, which are few, are parsed once more
+    without expecting any shape.
+    """
+    again = F.from_json(parsed[_CORRUPT], f"text string, {_CORRUPT} string", JSON_OPTIONS)
+    return parsed.isNotNull() & again[_CORRUPT].isNull()
 
 
 def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id", keep: tuple = (), fields: tuple = (), typed: tuple = ()) -> DataFrame:
@@ -76,16 +80,16 @@ def parse_posts(lines: DataFrame, raw_col: str = "raw", key_col: str = "line_id"
     post = F.from_json(object_text(F.col(raw_col)), schema, JSON_OPTIONS)
     carried = [c for c in keep if c != raw_col]
     parsed = with_once(lines.select(F.col(key_col).alias("line_id"), *carried, raw_col), post, "p")
-    parsed = with_once(parsed, F.from_json(F.col("p.user"), USER_SCHEMA, JSON_OPTIONS), "_user")
-    ok = readable(F.col("p"))
-    name = F.when(ok & readable(F.col("_user")), F.col("_user.screen_name"))
+    parsed = with_once(parsed, readable(F.col("p")), "_ok")
+    ok = F.col("_ok")
+    name = F.when(ok, F.col("p.user.screen_name"))
     text = F.when(ok, F.col("p.text"))
     out = parsed.select(
         "line_id",
         *keep,
         author_handle(name).alias("author"),
         text.alias("text"),
-        ok.alias("_ok"),
+        "_ok",
         *[F.when(ok, F.col("p")[f]).alias(f) for f in (*fields, *typed)],
     )
     reason = (
