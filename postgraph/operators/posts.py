@@ -46,12 +46,13 @@ def object_text(raw: Column) -> Column:
 
     The JSON reader stops at the end of the first object, so it would take a line with
     other text behind the object for a good one.  Such a line either doesn't end as an object
-    does, or has an object that follows another without a comma, outside of strings.
+    does, or has an object that follows another without a comma, outside of strings.  Few lines
+    hold a brace and a space or brace behind it, so only these are searched by pattern.
     """
     ends = F.rtrim(raw, F.lit(" \t\r\n")).endswith("}")
-    second = F.lit(r"\}[ \t\r\n]*\{")
+    suspect = F.contains(raw, F.lit("}{")) | F.contains(raw, F.lit("} ")) | F.contains(raw, F.lit("}\t"))
     without_strings = F.regexp_replace(raw, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
-    return F.when(ends & F.when(F.rlike(raw, second), ~F.rlike(without_strings, second)).otherwise(True), raw)
+    return F.when(ends & F.when(suspect, ~F.rlike(without_strings, F.lit(r"\}[ \t]*\{"))).otherwise(True), raw)
 
 
 def readable(parsed: Column) -> Column:
