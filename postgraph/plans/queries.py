@@ -788,3 +788,45 @@ def fit_account_features(spark: SparkSession, base_dir: str, n_topics: int = 20)
     """Topic features by account id, from raw posts and a topic model fitted on them."""
     t = Tables(spark, base_dir)
     return FJ.fit_account_features(_posts(t), t.lexicon, t.stop_words, _accounts(t), n_topics)
+
+
+# ---------------------------------------------------------------- words, topics and accounts kept current
+
+def _terms_once(t: Tables) -> DataFrame:
+    """Content terms of the archive, each post counted once however often it was delivered."""
+    from postgraph.plans.archive_jobs import deduplicate_archive as once
+
+    posts = P.parse_posts(once(t.post_lines).select("line_id", "raw"))
+    return X.content_terms(P.graph_posts(posts), t.lexicon, t.stop_words)
+
+
+def related_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most often share the posts of each content word, to widen keyword lists."""
+    from postgraph.operators.cooccurrence import related_words as related
+
+    return related(_terms_once(Tables(spark, base_dir)), k)
+
+
+def topic_coherence(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """How well the top words of each saved topic go together in real posts, to find junk topics."""
+    from postgraph.operators.cooccurrence import topic_coherence as coherence
+
+    return coherence(topic_word_weights(spark, base_dir), _terms_once(Tables(spark, base_dir)), k)
+
+
+def infer_author_topics(spark: SparkSession, base_dir: str, prior: float = 1.0) -> DataFrame:
+    """Topic shares of authors that the saved model lacks, from their words and without a new fit."""
+    from postgraph.operators import topics as M
+    from postgraph.operators.topic_inference import infer_author_topics as infer
+
+    t = Tables(spark, base_dir)
+    shares = _topic_shares(t)
+    return infer(_edges(t), M.topic_word_weights(GJ.merge_saved_edges(t.saved_edges), shares), shares, prior)
+
+
+def refresh_account_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The follower-graph id of each handle, brought up to date with the accounts that post under it."""
+    from postgraph.plans.account_jobs import refresh_account_ids as refresh
+
+    t = Tables(spark, base_dir)
+    return refresh(_accounts(t), t.post_lines)
