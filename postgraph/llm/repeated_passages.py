@@ -121,23 +121,42 @@ def _cut(length: int):
     return run
 
 
+def _run_starts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the sorted ``values``, where its run of equal ones starts, and whether it has an equal neighbour."""
+    new = np.ones(len(values) + 1, bool)
+    new[1:-1] = values[1:] != values[:-1]
+    return np.maximum.accumulate(np.where(new[:-1], np.arange(len(values)), 0)), ~(new[:-1] & new[1:])
+
+
 def suffix_order(codes: np.ndarray) -> np.ndarray:
-    """The suffix array of ``codes`` (small integers; the last one unique and smallest), by prefix doubling."""
-    n, width = len(codes), 6
-    padded = np.concatenate([codes.astype(np.int64), np.zeros(width, np.int64)])
+    """The suffix array of ``codes`` (small integers; the last one unique and smallest), by prefix doubling.
+
+    Codes are numbered without gaps first, so that as many as possible fit into the first key.  Later
+    steps sort only suffixes that are still equal to another one.
+    """
+    used = np.zeros(int(codes.max()) + 1, bool)
+    used[codes] = True
+    n, size = len(codes), int(used.sum())
+    width = int(62 / np.log2(size + 1))
+    padded = np.concatenate([(np.cumsum(used) - 1)[codes], np.zeros(width, np.int64)])
     keys = np.zeros(n, np.int64)
     for k in range(width):
-        keys = keys * 512 + padded[k : k + n]
-    while True:
-        order = np.argsort(keys, kind="stable")
-        ranked = keys[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
-        if rank[order[-1]] == n - 1:
-            return order
-        after = np.zeros(n, np.int64)
-        after[: n - width] = rank[width:] + 1
-        keys, width = rank * (n + 1) + after, width * 2
+        keys = keys * size + padded[k : k + n]
+    order = np.argsort(keys)
+    starts, tied = _run_starts(keys[order])
+    rank = np.empty(n, np.int64)
+    rank[order] = starts
+    rows = np.flatnonzero(tied)
+    while len(rows):
+        texts = order[rows]
+        after = texts + width
+        keys = rank[texts] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
+        by = np.argsort(keys)
+        texts = order[rows] = texts[by]
+        starts, tied = _run_starts(keys[by])
+        rank[texts] = rows[starts]
+        rows, width = rows[tied], width * 2
+    return order
 
 
 def prefix_classes(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,13 +173,19 @@ def prefix_classes(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     known[1:] = before[source[1:]] != before[source[:-1]]
     open_rows = np.flatnonzero(~known)
     low, high = source[open_rows - 1], source[open_rows]
+    # Most neighbours continue with neighbours; only the others need a count of the boundaries between.
+    near = high == low + 1
+    next_rows, next_to = open_rows[near], high[near]
+    far_rows, low, high = open_rows[~near], low[~near], high[~near]
     for _ in range(1, length):
         boundaries = np.cumsum(known, dtype=np.int32)
-        reached = boundaries[high] > boundaries[low]
-        if not reached.any():
+        reached, far = known[next_to], boundaries[high] > boundaries[low]
+        if not reached.any() and not far.any():
             break
-        known[open_rows[reached]] = True
-        open_rows, low, high = open_rows[~reached], low[~reached], high[~reached]
+        known[next_rows[reached]] = True
+        known[far_rows[far]] = True
+        next_rows, next_to = next_rows[~reached], next_to[~reached]
+        far_rows, low, high = far_rows[~far], low[~far], high[~far]
     return order, np.cumsum(known) - 1
 
 
@@ -174,7 +199,8 @@ def repeated_starts(contexts: list[bytes], groups: np.ndarray, length: int) -> t
     start = order - offsets[context]
     valid = start <= sizes[context] - length
     context, start, place, classes = context[valid], start[valid], order[valid], classes[valid]
-    by = np.lexsort((place, groups[context], classes))
+    # Contexts of a group stand together, so the order by place is also one by group.
+    by = np.argsort(classes * len(order) + place)
     context, start, classes = context[by], start[by], classes[by]
     group = groups[context]
     again = np.zeros(len(by), bool)
