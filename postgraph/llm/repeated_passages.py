@@ -30,7 +30,7 @@ from postgraph.session import materialize
 GRAM = 24
 #: Runs in one stretch; longer ones, in text with a short period, are cut.
 STRETCH = 128
-#: Stretches of one digest that are sorted together; larger groups are split by run.
+#: Stretches of one digest that are sorted together; larger groups are cut again by longer grams.
 GROUP = 2048
 #: Text that is sorted at once.
 CHUNK_BYTES = 1 << 20
@@ -65,8 +65,8 @@ def holding_twice(grams: np.ndarray, smallest: np.ndarray, width: int) -> np.nda
     return np.cumsum(change[:-1]) > 0
 
 
-def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Stretches of runs with one smallest digest.
+def stretches(texts: list[bytes], length: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
+    """Stretches of runs whose grams of ``gram`` bytes have one smallest digest.
 
     Arrays of text number, first run, number of runs, smallest digest, digest of all bytes, and
     whether the smallest gram stands there twice, so that runs can repeat inside the stretch.
@@ -78,8 +78,8 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     if not len(long):
         return tuple(np.zeros(0, np.int64) for _ in range(6))
     digests = RangeDigests(data)
-    places = np.arange(len(data) - GRAM + 1)
-    grams, width = digests(places, places + GRAM), length - GRAM + 1
+    places = np.arange(len(data) - gram + 1)
+    grams, width = digests(places, places + gram), length - gram + 1
     smallest = sliding_minimum(grams, width)
     twice = holding_twice(grams, smallest, width)
     runs = sizes[long] - length + 1
@@ -99,6 +99,47 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return owner[begins], at[begins], counts, key[begins].view(np.int64), digests(where, where + counts + length - 1).view(np.int64), periodic[begins]
 
 
+def _cut_again(length: int):
+    """Contexts cut by grams nearly as long as a run, with a digest of every run."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = text_bytes(batch.column("context"))
+            for a, b in slices(texts):
+                part = texts[a:b]
+                owner, at, n, key, whole, periodic = stretches(part, length, length - length // 10)
+                offsets = np.cumsum([0, *(len(t) + 1 for t in part[:-1])])
+                ends = np.cumsum(n)
+                starts = np.repeat(offsets[owner] + at - (ends - n), n) + np.arange(n.sum())
+                runs = RangeDigests(np.frombuffer(b" ".join(part), np.uint8))(starts, starts + length).view(np.int64)
+                rows = pa.array(owner + a)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(whole), batch.column("id").take(rows), pa.array((batch.column("at").to_numpy()[owner + a] + at).astype(np.int32)),
+                     pa.array(n.astype(np.int32)), pa.array(periodic, pa.bool_()), pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(runs))],
+                    ["key", "whole", "id", "at", "n", "periodic", "runs"],
+                )
+
+    return run
+
+
+def _crowded_repeats(contexts: DataFrame, length: int, kind: str) -> DataFrame:
+    """``id, at, n`` of repeats among contexts whose group is too large to be sorted in one task.
+
+    Such a group stems from a passage so common that its edges alone fill it.  Cut again by long grams, runs that reach
+    beyond the passage part from each other, and each remaining group is settled by digests that combine before the shuffle.
+    """
+    schema = f"key bigint, whole bigint, id {kind}, at int, n int, periodic boolean, runs array<bigint>"
+    parts = materialize(contexts.select("id", "at", "context").mapInArrow(_cut_again(length), schema), "passage-parts")
+    place = F.struct("id", "at")
+    mixed = (F.min("whole") != F.max("whole")) | F.bool_or("periodic")
+    groups = parts.groupBy("key").agg(F.count(F.lit(1)).alias("m"), mixed.alias("mixed"), F.min(place).alias("first")).where("m > 1 or mixed")
+    shared = parts.join(groups, "key")
+    copies = shared.where(~F.col("mixed") & (place > F.col("first"))).select("id", "at", "n")
+    single = shared.where("mixed").select("key", "id", "at", F.posexplode("runs").alias("k", "run")).select("key", "run", "id", (F.col("at") + F.col("k")).alias("at"))
+    firsts = single.groupBy("key", "run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("m")).where("m > 1")
+    return copies.unionByName(single.join(firsts, ["key", "run"]).where(place > F.col("first")).select("id", "at", F.lit(1).alias("n")))
+
+
 def _cut(length: int):
     """Stretches of each document; those equal to an earlier one of the same slice are marked as repeats."""
 
@@ -281,13 +322,7 @@ def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length:
         contexts.where("crowded is null").select("key", "id", "at", "context").repartition("key")
         .sortWithinPartitions("key", "id", "at").mapInArrow(_compare(length), f"id {kind}, at int, n int")
     )
-    # A passage so common that its edges alone fill a group: each run goes by its own digest.
-    single = contexts.where("crowded").select("key", "id", "at", "context", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
-    piece = F.substring("context", F.col("k") + 1, F.lit(length))
-    single = single.select("id", (F.col("at") + F.col("k")).alias("at"), F.xxhash64("key", piece).alias("h"), F.hash(piece).alias("h2"))
-    firsts = single.groupBy("h", "h2").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("m")).where("m > 1")
-    split = single.join(firsts, ["h", "h2"]).where(F.struct("id", "at") > F.col("first")).select("id", "at", F.lit(1).alias("n"))
-    return done.unionByName(compared).unionByName(split)
+    return done.unionByName(compared).unionByName(_crowded_repeats(contexts.where("crowded"), length, kind))
 
 
 def _strip(length: int):
