@@ -1,6 +1,7 @@
 """Plan checks: no cartesian products, no Python evaluation, pruned scans."""
 
 import contextlib
+import importlib
 import io
 
 import pytest
@@ -41,3 +42,17 @@ def test_term_filter_runs_before_the_lexicon_join(spark, small_dir):
     lexicon_join = plan.index("LeftAnti")
     letters_filter = plan.index("RLIKE(lower(token")
     assert letters_filter > lexicon_join  # deeper in the printed tree means earlier
+
+
+#: Queries that count each post once, and the module that writes their first table.
+ONCE = [("refresh_graph", "plans.refresh_jobs")]
+
+
+@pytest.mark.parametrize("name, module", ONCE)
+def test_raw_lines_are_not_broadcast(spark, small_dir, monkeypatch, name, module):
+    module = importlib.import_module(f"postgraph.{module}")
+    plans, write = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df, label="table": plans.append(_plan(df)) or write(df, label))
+    getattr(Q, name)(spark, small_dir)
+    joins = [line for plan in plans for line in plan.splitlines() if "Join [line_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
