@@ -45,7 +45,7 @@ def test_term_filter_runs_before_the_lexicon_join(spark, small_dir):
 
 
 #: Queries that count each post once, and the module that writes their first table.
-ONCE = [("refresh_graph", "plans.refresh_jobs"), ("related_words", "operators.cooccurrence")]
+ONCE = [("refresh_graph", "plans.refresh_jobs"), ("related_words", "operators.cooccurrence"), ("topic_coherence", "operators.cooccurrence")]
 
 
 @pytest.mark.parametrize("name, module", ONCE)
