@@ -1,47 +1,24 @@
 """All pairs of authors whose topic vectors reach a cosine threshold.
 
-Comparing every author with every other would take work that grows with the square of their number.
-Instead, authors are dealt into cells around a few members each.  The angle between vectors obeys the
-triangle inequality: an author within the threshold of a member of another cell is at most twice
-the threshold's angle farther from that cell's centre than from its own.  Authors near a border go to both
-cells, so every pair meets in at least one, and large cells are split again in the same way.
+Authors are dealt into groups, and each two groups meet once, in a task of their own.  There, vectors are
+compared in blocks, and cells of vectors that lie too far from an author are left out.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postgraph.operators.similarity import ANGLE_MARGIN, _dot, unit_vectors
+from postgraph.operators.similarity import unit_vectors
+from postgraph.operators.vector_search import matrices, within
 from postgraph.session import materialize
 
-#: Members up to which a cell is compared as it is.
-CELL = 256
-#: Centres in a cell that is split.
-CENTRES = 16
-#: Splitting stops where each member would go to so many new cells on average.
-MOST_COPIES = 4
-#: Splits of splits; each makes cells up to ``CENTRES`` times smaller.
-DEPTH = 8
-
-
-def _split(rows: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
-    """``rows`` (``cell, author, u``) of large cells dealt into smaller ones, and the rows whose cells stay."""
-    large = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CELL).select("cell")
-    seat = F.pmod(F.xxhash64("author"), F.lit(CENTRES))
-    seats = rows.join(large, "cell", "left_semi").groupBy("cell", seat.alias("seat")).agg(F.min_by("u", F.struct(F.xxhash64("author", F.lit(1)), "author")).alias("c"))
-    centres = seats.groupBy("cell").agg(F.collect_list("c").alias("centres"))
-    angle = lambda c: F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _dot(F.col("u"), c))))
-    placed = rows.join(centres, "cell", "left").withColumn("angles", F.transform("centres", angle))
-    near = F.transform("angles", lambda a, i: F.when(a <= F.array_min("angles") + reach, i))
-    placed = materialize(placed.select("cell", "author", "u", F.array_compact(near).alias("to")), "cosine-cells")
-    worth = placed.where("to is not null").groupBy("cell").agg(F.avg(F.size("to")).alias("copies")).where(F.col("copies") < MOST_COPIES).select("cell")
-    smaller = placed.join(worth, "cell", "left_semi").select(F.explode("to").alias("i"), "cell", "author", "u")
-    smaller = smaller.select(F.concat_ws(".", "cell", F.col("i").cast("string")).alias("cell"), "author", "u")
-    return smaller, placed.join(worth, "cell", "left_anti").select("cell", "author", "u")
+#: Vectors compared at once.
+CELL = 2048
+#: Groups of authors, unless there are few authors or so many that groups would hold more than ``128 * CELL``.
+GROUPS = 24
 
 
 def similar_pairs(features: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -52,16 +29,22 @@ def similar_pairs(features: DataFrame, threshold: float = 0.95) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    rows = materialize(unit_vectors(features).select(F.lit("0").alias("cell"), "author", "u"), "author-units")
-    reach, done = 2 * math.acos(threshold) + ANGLE_MARGIN, []
-    for _ in range(DEPTH):
-        rows, settled = _split(rows, reach)
-        done.append(settled)
-        rows = materialize(rows, "cosine-split")
-        if rows.isEmpty():
-            break
-    cells = reduce(DataFrame.unionByName, [*done, rows])
-    others = cells.select("cell", F.col("author").alias("other"), F.col("u").alias("v"))
-    cosine = _dot(F.col("u"), F.col("v"))
-    pairs = cells.join(others, "cell").where((F.col("author") < F.col("other")) & (cosine >= threshold - 1e-12))
-    return pairs.select("author", "other", F.least(cosine, F.lit(1.0)).alias("cosine")).dropDuplicates(["author", "other"])
+    units = materialize(unit_vectors(features), "author-units")
+    n, block = units.count(), CELL
+    parts = max(min(GROUPS, -(-n // block)), -(-n // (128 * block)), 1)
+    dealt = units.withColumn("g", F.pmod(F.xxhash64("author"), F.lit(parts)).cast("int"))
+    first = dealt.select("author", "u", F.col("g").alias("i"), F.explode(F.sequence("g", F.lit(parts - 1))).alias("j"))
+    # Named anew, as columns that both sides share would be pruned from one of them.
+    second = dealt.select(F.col("author").alias("other"), F.col("u").alias("v"), F.explode(F.sequence(F.lit(0), "g")).alias("i"), F.col("g").alias("j"))
+
+    def compare(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if a.empty or b.empty:
+            return pd.DataFrame({"author": [], "other": [], "cosine": []})
+        row, col, cosine = within(*matrices(a["u"], b["v"]), threshold - 1e-12, block)
+        x, y = a["author"].to_numpy()[row], b["other"].to_numpy()[col]
+        ordered = x < y
+        if key[0] == key[1]:
+            x, y, cosine, ordered = x[ordered], y[ordered], cosine[ordered], True
+        return pd.DataFrame({"author": np.where(ordered, x, y), "other": np.where(ordered, y, x), "cosine": np.minimum(cosine, 1.0)})
+
+    return first.groupBy("i", "j").cogroup(second.groupBy("i", "j")).applyInPandas(compare, "author string, other string, cosine double")

@@ -56,3 +56,8 @@ def test_raw_lines_are_not_broadcast(spark, small_dir, monkeypatch, name, module
     getattr(Q, name)(spark, small_dir)
     joins = [line for plan in plans for line in plan.splitlines() if "Join [line_id" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+@pytest.mark.parametrize("name", ["similar_authors_threshold"])
+def test_pairs_that_do_not_count_are_never_rows(spark, small_dir, name):
+    assert "Join" not in _plan(getattr(Q, name)(spark, small_dir))
