@@ -155,3 +155,12 @@ def test_heavy_hitters_with_tiny_summaries(spark):
     got = {r.word: r.est_weight for r in heavy_hitters(df, share=0.1).collect()}
     assert set(got) == {"hot", "warm"}
     assert 500 <= got["hot"] <= 500 + 0.05 * len(words)
+
+
+def test_neighbours_across_groups_of_others(spark, small_dir, monkeypatch):
+    from postgraph.operators import similarity
+
+    monkeypatch.setattr(similarity, "BLOCK", 8)
+    monkeypatch.setattr(similarity, "OTHERS", 20)
+    want = {(a, rank, b) for a, near in _exact_neighbours(_author_vectors(small_dir)).items() for rank, (b, _) in enumerate(near, start=1)}
+    assert {(r.author, r.rank, r.other) for r in Q.similar_authors(spark, small_dir).collect()} == want
