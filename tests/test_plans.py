@@ -58,6 +58,6 @@ def test_raw_lines_are_not_broadcast(spark, small_dir, monkeypatch, name, module
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
-@pytest.mark.parametrize("name", ["similar_authors_threshold", "similar_authors"])
+@pytest.mark.parametrize("name", ["similar_authors_threshold", "similar_authors", "similar_authors_approx"])
 def test_pairs_that_do_not_count_are_never_rows(spark, small_dir, name):
     assert "Join" not in _plan(getattr(Q, name)(spark, small_dir))
