@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from postgraph.operators import rank
 from postgraph.plans import queries as Q
 
 # Iterative and streaming queries execute while they are defined, so their final plans
@@ -61,3 +62,12 @@ def test_raw_lines_are_not_broadcast(spark, small_dir, monkeypatch, name, module
 @pytest.mark.parametrize("name", ["similar_authors_threshold", "similar_authors", "similar_authors_approx"])
 def test_pairs_that_do_not_count_are_never_rows(spark, small_dir, name):
     assert "Join" not in _plan(getattr(Q, name)(spark, small_dir))
+
+
+def test_scores_are_not_broadcast(spark, monkeypatch):
+    plans, write = [], rank.materialize
+    monkeypatch.setattr(rank, "materialize", lambda df, label="table": plans.append(_plan(df)) or write(df, label))
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("b", "a", 1)], "src string, dst string, weight long")
+    assert rank.pagerank(edges).count() == 3
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
