@@ -43,8 +43,26 @@ def component_labels(edges: DataFrame, src: str, dst: str, max_rounds: int = 200
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
+def _handed_over(links: DataFrame) -> DataFrame:
+    """Links ``v, near`` with the same components as ``links``, where each ``near`` has handed its links to its smallest neighbour.
+
+    The link ``v - near`` becomes ``v - least``, and ``near`` itself stays linked to ``least``.  Names with many
+    neighbours mostly share their smallest one, so few different links are left.
+    """
+    least = materialize(links.groupBy("near").agg(F.min("v").alias("least")), "components-least")
+    moved = links.join(least, "near").select("v", F.col("least").alias("near"))
+    return materialize(moved.unionByName(least.select(F.col("near").alias("v"), F.col("least").alias("near"))).distinct(), "components-links")
+
+
 def connected_components(edges: DataFrame, src: str = "author", dst: str = "word", max_rounds: int = 200) -> DataFrame:
-    """``name, component, size`` for every vertex at either end of ``edges``."""
-    labels = component_labels(edges, src, dst, max_rounds)
+    """``name, component, size`` for every vertex at either end of ``edges``.
+
+    For graphs with many more edges than vertices: each side hands over its links once, so the rounds
+    read about one link a vertex instead of every edge.
+    """
+    a, b = F.col(src), F.col(dst)
+    links = materialize(edges.where(a.isNotNull() & b.isNotNull()).select(a.alias("v"), b.alias("near")), "components-edges")
+    links = _handed_over(_handed_over(links).select(F.col("near").alias("v"), F.col("v").alias("near")))
+    labels = component_labels(links, "v", "near", max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("v").alias("name"), F.col("label").alias("component"), "size")

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from postgraph.operators import rank
+from postgraph.operators import components, rank
 from postgraph.plans import queries as Q
 
 # Iterative and streaming queries execute while they are defined, so their final plans
@@ -71,3 +71,16 @@ def test_scores_are_not_broadcast(spark, monkeypatch):
     assert rank.pagerank(edges).count() == 3
     joins = [line for plan in plans for line in plan.splitlines() if "Join" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_component_rounds_read_few_links(spark, monkeypatch):
+    read, label = [], components.component_labels
+    monkeypatch.setattr(components, "component_labels", lambda links, *rest: read.append(links.count()) or label(links, *rest))
+    pairs = [(f"@{part}{i}", f"{part}{j}") for part in "xy" for i in range(30) for j in range(30)]
+    edges = spark.createDataFrame([*pairs, ("both", "x3"), ("@z", "both"), ("self", "self"), (None, "none")], "author string, word string")
+    rows = {r.name: (r.component, r.size) for r in components.connected_components(edges).collect()}
+    assert rows == {
+        **{name: ("@x0", 62) for pair in pairs if "x" in pair[0] for name in pair}, "both": ("@x0", 62), "@z": ("@x0", 62),
+        **{name: ("@y0", 60) for pair in pairs if "y" in pair[0] for name in pair}, "self": ("self", 1),
+    }
+    assert read[0] <= 2 * len(rows)
