@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +47,28 @@ def best_shares(amounts: np.ndarray, chances: np.ndarray, prior: float) -> np.nd
     return shares / shares.sum()
 
 
+def _whole_authors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables with all rows of their authors, and where each author ends, from batches in the order of authors."""
+    held = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        names = table["author"].to_numpy()
+        ends = np.flatnonzero(names[1:] != names[:-1]) + 1
+        if len(ends):
+            yield table.slice(0, ends[-1]), ends
+        held = table.slice(ends[-1] if len(ends) else 0).to_batches()
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, np.array([len(table)])
+
+
 def infer_author_topics(edges: DataFrame, weights: DataFrame, known: DataFrame, prior: float = 1.0) -> DataFrame:
     """``author, topic, n_terms, share``: topic shares of the authors of ``edges`` that ``known`` lacks.
 
     ``weights`` (``topic, word, weight``) describes the topics; other words don't count, and authors without any
     word of the model are left out.  ``n_terms`` is an author's weight over the words that count.  A larger
-    ``prior`` pulls the shares of authors with few words towards even ones.  Each author is solved in a task of its
-    own group, whose rows are its distinct words and so bounded by the vocabulary.
+    ``prior`` pulls the shares of authors with few words towards even ones.  Authors are solved one
+    by one from sorted rows, so a task holds one batch and the distinct words of one author.
     """
     if prior <= 0:
         raise ValueError("prior must be above 0")
@@ -62,10 +79,18 @@ def infer_author_topics(edges: DataFrame, weights: DataFrame, known: DataFrame,
     chances = F.array(*[F.coalesce(F.try_element_at("m", F.lit(k)), F.lit(0.0)) / totals[k] for k in topics]).cast("array<double>")
     new = edges.where("weight > 0").join(known.select("author"), "author", "left_anti").join(of_word.select("word", chances.alias("chances")), "word")
 
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("word")
-        amounts = rows["weight"].to_numpy(np.float64)
-        shares = best_shares(amounts, np.stack(rows["chances"].to_list()), prior)
-        return pd.DataFrame({"author": rows["author"].iloc[0], "topic": topics, "n_terms": int(rows["weight"].sum()), "share": shares})
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, ends in _whole_authors(batches):
+            amounts = table["weight"].to_numpy()
+            of_topic = np.concatenate([c.flatten().to_numpy() for c in table["chances"].chunks]).reshape(-1, len(topics))
+            starts = np.concatenate([[0], ends[:-1]])
+            shares = [best_shares(amounts[i:j].astype(np.float64), of_topic[i:j], prior) for i, j in zip(starts, ends)]
+            yield pa.RecordBatch.from_arrays([
+                table["author"].combine_chunks().take(pa.array(np.repeat(starts, len(topics)))),
+                pa.array(np.tile(topics, len(ends)), pa.int32()),
+                pa.array(np.repeat(np.add.reduceat(amounts, starts), len(topics)), pa.int64()),
+                pa.array(np.concatenate(shares), pa.float64()),
+            ], ["author", "topic", "n_terms", "share"])
 
-    return new.select("author", "word", "weight", "chances").groupBy("author").applyInPandas(solve, "author string, topic int, n_terms bigint, share double")
+    rows = new.select("author", "word", "weight", "chances").repartition("author").sortWithinPartitions("author", "word")
+    return rows.mapInArrow(solve, "author string, topic int, n_terms bigint, share double")

@@ -7,9 +7,10 @@ import json
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from postgraph.operators.topic_inference import best_shares
+from postgraph.operators.topic_inference import _whole_authors, best_shares
 from postgraph.plans import account_jobs as A
 from postgraph.plans import archive_jobs as R
 from postgraph.plans import queries as Q
@@ -88,6 +89,16 @@ def test_best_shares_are_a_maximum(prior, scale):
         assert np.allclose(best_shares(amounts * 7, chances, prior * 7), shares, atol=1e-9)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 20])
+def test_authors_stay_whole_across_batches(size):
+    names = [*"aabbbbbbbcdd", "e"]
+    rows = pa.record_batch({"author": names, "n": range(len(names))})
+    tables = list(_whole_authors(rows.slice(i, size) for i in range(0, len(names), size)))
+    assert [n for table, _ in tables for n in table["n"].to_pylist()] == [*range(len(names))]
+    authors = ["".join(part.tolist()) for table, ends in tables for part in np.split(table["author"].to_numpy(), ends[:-1])]
+    assert authors == ["aa", "bbbbbbb", "c", "dd", "e"] and all(ends[-1] == len(table) for table, ends in tables)
+
+
 def test_topics_of_new_authors(spark, base):
     t = Tables(spark, base)
     known = {r.author for r in Q._topic_shares(t).collect()}
