@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from postgraph.operators import components, rank
+from postgraph.operators import components, joins, rank, topics
 from postgraph.plans import queries as Q
 
 # Iterative and streaming queries execute while they are defined, so their final plans
@@ -84,3 +84,13 @@ def test_component_rounds_read_few_links(spark, monkeypatch):
         **{name: ("@y0", 60) for pair in pairs if "y" in pair[0] for name in pair}, "self": ("self", 1),
     }
     assert read[0] <= 2 * len(rows)
+
+
+def test_name_lists_and_shares_are_not_broadcast(spark):
+    names = spark.createDataFrame([(0, "@a"), (1, "@b")], "pos long, name string")
+    rows = spark.createDataFrame([(0, 2, [1, 3]), (1, 3, [2, 0])], "line_id long, id long, topics array<int>")
+    named = joins.decode_authors(rows, names, names, on_missing="drop")
+    edges = spark.createDataFrame([("@a", "word", 4)], "author string, word string, weight long")
+    spread = topics.spread_over_topics(edges, "word", "weight", topics.topic_shares(named))
+    assert {(r.topic, r.amount) for r in spread.collect()} == {(0, 1.0), (1, 3.0)}
+    assert "SortMergeJoin" in _plan(spread) and "BroadcastHashJoin" not in _plan(spread)
