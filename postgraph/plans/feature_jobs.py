@@ -140,8 +140,8 @@ def run_fit_account_features(spark, lines: DataFrame, lexicon: DataFrame, stopwo
     posts = P.parse_posts(lines)
     graph = materialize(build_graph(posts, lexicon, stopwords), "feature-graph")
     words = graph.select("word", "dst").distinct()
-    docs = author_documents(graph, words.count())
-    model = fit_topics(docs, n_topics)
+    docs = author_documents(graph)
+    model = fit_topics(docs, (n_topics,))
     topics = materialize(topic_counts(model, docs), "author-topics")
     features = materialize(_named_topics(graph, topics, author_activity(posts), L.parse_account_lines(account_lines)), "account-topics")
 
@@ -150,7 +150,7 @@ def run_fit_account_features(spark, lines: DataFrame, lexicon: DataFrame, stopwo
         K.write_topic_rows(topics, f"{folder}/userfeature")
         K.write_account_features(features, f"{folder}/accounts")
         words.write.parquet(f"{folder}/words")
-        model.save(f"{folder}/model")
+        model.write.parquet(f"{folder}/model")
 
     publish(spark, out_dir, write)
     return {"authors": topics.count(), "written": features.count()}
@@ -161,11 +161,9 @@ def score_authors(spark, out_dir: str, edges: DataFrame) -> DataFrame:
 
     Words that the model doesn't know are left out, and so are authors with no others.
     """
-    from pyspark.ml.clustering import LocalLDAModel
-
     folder = current_folder(spark, out_dir)
     if folder is None:
         raise ValueError(f"no model was published under {out_dir}")
-    model = LocalLDAModel.load(f"{folder}/model")
+    model = spark.read.parquet(f"{folder}/model")
     known = edges.join(spark.read.parquet(f"{folder}/words"), "word").select(F.col("author").alias("src"), "dst", "weight")
-    return topic_counts(model, author_documents(known, model.vocabSize())).withColumnRenamed("id", "author")
+    return topic_counts(model, author_documents(known)).withColumnRenamed("id", "author")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postgraph.operators import cosine_join as C
+from postgraph.operators import topics as M
 from postgraph.plans import feature_jobs as FJ
 from postgraph.plans import queries as Q
 from postgraph.sources.tables import Tables
@@ -61,3 +62,21 @@ def test_features_of_accounts_and_scoring_without_a_new_fit(spark, small_dir, tm
     new = spark.createDataFrame([("@new", w, 3) for w in ("unheard", *[r.word for r in Q.word_frequencies(spark, small_dir).limit(5).collect()])], "author string, word string, weight long")
     scored = FJ.score_authors(spark, out, new).collect()
     assert [r.author for r in scored] == ["@new"] and abs(sum(scored[0].topics) - 15) < 6
+
+
+def _two_subjects(spark):
+    """Made-up encoded edges: even authors use words 0 to 19, odd ones words 20 to 39."""
+    return spark.createDataFrame([(a, 20 * (a % 2) + w, 1 + (a * 7 + w * 3) % 5) for a in range(100, 180) for w in range(20) if (a + w) % 3], "src long, dst long, weight long")
+
+
+def test_report_finds_planted_subjects(spark):
+    edges = _two_subjects(spark).select(F.concat(F.lit("@"), "src").alias("author"), F.concat(F.lit("w"), "dst").alias("word"), "weight")
+    one, two = M.topic_fit_report(edges, (1, 2)).orderBy("n_topics").collect()
+    assert one.n_tokens == two.n_tokens > 0 and one.n_fitted + one.n_held_out == 80
+    assert 35 < one.perplexity < 45 and two.perplexity < 0.75 * one.perplexity
+
+
+def test_exponential_of_digamma():
+    euler = 0.5772156649015329
+    expected = [math.exp(-euler), math.exp(1 - euler), math.exp(-euler - 2 * math.log(2))]
+    assert M._exp_digamma(M.np.array([1.0, 2.0, 0.5])) == pytest.approx(expected, rel=1e-7)
