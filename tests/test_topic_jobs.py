@@ -69,6 +69,22 @@ def _two_subjects(spark):
     return spark.createDataFrame([(a, 20 * (a % 2) + w, 1 + (a * 7 + w * 3) % 5) for a in range(100, 180) for w in range(20) if (a + w) % 3], "src long, dst long, weight long")
 
 
+def test_topics_are_a_table_solved_in_parts(spark, monkeypatch):
+    edges = _two_subjects(spark)
+    docs = M.author_documents(edges)
+    whole = {r.word: r.amounts for r in M.fit_topics(docs, (2, 3)).collect()}
+    monkeypatch.setattr(M, "PART_EDGES", 60)
+    monkeypatch.setattr(M, "SLICE_WORDS", 7)
+    monkeypatch.setattr(M, "BLOCK", 30)
+    topics = M.fit_topics(docs, (2,))
+    assert whole.keys() == {r.word for r in topics.collect()} == set(range(40)) and {len(v) for v in whole.values()} == {5}
+    rows = {r.id: r.topics for r in M.topic_counts(topics, docs).collect()}
+    weights = {r.src: r.w for r in edges.groupBy("src").agg(F.sum("weight").alias("w")).collect()}
+    assert rows.keys() == weights.keys() and all(abs(sum(t) - weights[a]) < 2 for a, t in rows.items())
+    main = {a % 2: {t.index(max(t)) for b, t in rows.items() if b % 2 == a % 2} for a in (0, 1)}
+    assert len(main[0]) == len(main[1]) == 1 and main[0] != main[1]
+
+
 def test_report_finds_planted_subjects(spark):
     edges = _two_subjects(spark).select(F.concat(F.lit("@"), "src").alias("author"), F.concat(F.lit("w"), "dst").alias("word"), "weight")
     one, two = M.topic_fit_report(edges, (1, 2)).orderBy("n_topics").collect()
