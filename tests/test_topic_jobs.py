@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postgraph.operators import cosine_join as C
 from postgraph.operators import topics as M
+from postgraph.plans import archive_jobs as AJ
 from postgraph.plans import feature_jobs as FJ
 from postgraph.plans import queries as Q
 from postgraph.sources.tables import Tables
@@ -96,3 +97,14 @@ def test_exponential_of_digamma():
     euler = 0.5772156649015329
     expected = [math.exp(-euler), math.exp(1 - euler), math.exp(-euler - 2 * math.log(2))]
     assert M._exp_digamma(M.np.array([1.0, 2.0, 0.5])) == pytest.approx(expected, rel=1e-7)
+
+
+def test_authors_are_scored_from_a_published_table_of_topics(spark, tmp_path):
+    def write(folder):
+        spark.createDataFrame([("sea", 0), ("sun", 1)], "word string, dst long").write.parquet(f"{folder}/words")
+        spark.createDataFrame([(0, [90.0, 1.0]), (1, [1.0, 90.0])], "word long, amounts array<float>").write.parquet(f"{folder}/model")
+
+    AJ.publish(spark, str(tmp_path), write)
+    edges = spark.createDataFrame([("@a", "sea", 50), ("@b", "sun", 30), ("@b", "new", 9), ("@c", "new", 9)], "author string, word string, weight long")
+    rows = {r.author: r.topics for r in FJ.score_authors(spark, str(tmp_path), edges).collect()}
+    assert rows.keys() == {"@a", "@b"} and rows["@a"][0] >= 48 and rows["@b"][1] >= 28
