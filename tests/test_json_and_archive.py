@@ -72,6 +72,16 @@ def test_duplicates_and_deduplication(spark, odd_dir):
     assert kept == {**{min(v)[0]: len(v) for v in groups.values()}, **{lid: 1 for lid in lone}}
 
 
+def test_deduplicated_lines_with_odd_ids(spark):
+    from postgraph.plans import archive_jobs as A
+
+    # Lines made up for the test: repeated and missing line ids, lines without a post id.
+    lines = [(1, '{"id": 7}'), (1, '{"id": 7}'), (2, '{"id": 7}'), (3, "{"), (3, "{"), (4, None), (None, "{"), (None, '{"id": 8}'), (5, '{"id": 9}'), (5, "{}")]
+    posts = spark.createDataFrame(lines, "line_id long, raw string").selectExpr("line_id", "'a' AS archive", "timestamp_seconds(0) AS fetched_at", "raw")
+    rows = collections.Counter((r.line_id, r.raw, r.copies) for r in A.deduplicate_archive(posts).collect())
+    assert rows == {(1, '{"id": 7}', 3): 2, (3, "{", 1): 2, (4, None, 1): 1, (None, "{", 1): 1, (5, '{"id": 9}', 1): 1, (5, "{}", 1): 2}
+
+
 def _created(raw):
     o = _obj(raw)
     c = o.get("created_at") if o else None

@@ -59,6 +59,10 @@ def test_raw_lines_are_not_broadcast(spark, small_dir, monkeypatch, name, module
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_deduplication_reads_the_archive_twice(spark, small_dir):
+    assert _plan(Q.deduplicate_archive(spark, small_dir)).count("FileScan") == 2
+
+
 @pytest.mark.parametrize("name", ["similar_authors_threshold", "similar_authors", "similar_authors_approx"])
 def test_pairs_that_do_not_count_are_never_rows(spark, small_dir, name):
     assert "Join" not in _plan(getattr(Q, name)(spark, small_dir))
