@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from postgraph.operators import components, joins, rank, topics
+from postgraph.operators import components, graph, ids, joins, rank, topics
 from postgraph.plans import queries as Q
 
 # Iterative and streaming queries execute while they are defined, so their final plans
@@ -63,6 +63,14 @@ def test_deduplication_reads_the_archive_twice(spark, small_dir):
     assert _plan(Q.deduplicate_archive(spark, small_dir)).count("FileScan") == 2
 
 
+def test_numbering_does_not_find_the_names_again(spark):
+    edges = spark.createDataFrame([("@a", "x", 1), ("@b", "x", 1), ("@a", "@b", 1), (None, "x", 1)], "author string, word string, weight long")
+    found = ids.vertex_dictionary(graph.vertices(edges))
+    assert {(r.name, r.kind) for r in found.collect()} == {("x", "word"), ("@a", "author"), ("@b", "author"), (None, "word")}
+    assert sorted(r.id for r in found.collect()) == [0, 1, 2, 3]
+    assert "keys=[name" not in _plan(found)
+
+
 @pytest.mark.parametrize("name", ["similar_authors_threshold", "similar_authors", "similar_authors_approx"])
 def test_pairs_that_do_not_count_are_never_rows(spark, small_dir, name):
     assert "Join" not in _plan(getattr(Q, name)(spark, small_dir))
