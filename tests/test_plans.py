@@ -3,10 +3,11 @@
 import contextlib
 import importlib
 import io
+import math
 
 import pytest
 
-from postgraph.operators import components, graph, ids, joins, rank, topics
+from postgraph.operators import components, cooccurrence, graph, ids, joins, rank, topics
 from postgraph.plans import queries as Q
 
 # Iterative and streaming queries execute while they are defined, so their final plans
@@ -63,6 +64,17 @@ def test_deduplication_reads_the_archive_twice(spark, small_dir):
     assert _plan(Q.deduplicate_archive(spark, small_dir)).count("FileScan") == 2
 
 
+def test_coherence_counts_words_once(spark, monkeypatch):
+    tables, write = {}, cooccurrence.materialize
+    monkeypatch.setattr(cooccurrence, "materialize", lambda df, label="table": tables.setdefault(label, write(df, label)))
+    # Repeated terms and a missing line id are made up for the test.
+    terms = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (2, "a"), (3, "c"), (None, "b")], "line_id long, term string")
+    weights = spark.createDataFrame([(0, "a", 3.0), (0, "b", 2.0), (0, "z", 9.0), (1, "c", 1.0)], "topic int, word string, weight double")
+    rows = {r.topic: (r.top_words, r.coherence) for r in cooccurrence.topic_coherence(weights, terms).collect()}
+    assert rows == {0: (["a", "b"], pytest.approx(math.log(3 / 4) / math.log(3))), 1: (["c"], None)}
+    assert {(r.word, r.n) for r in tables["word-posts"].collect()} == {("a", 2), ("b", 2), ("c", 1)}
+
+
 def test_numbering_does_not_find_the_names_again(spark):
     edges = spark.createDataFrame([("@a", "x", 1), ("@b", "x", 1), ("@a", "@b", 1), (None, "x", 1)], "author string, word string, weight long")
     found = ids.vertex_dictionary(graph.vertices(edges))
